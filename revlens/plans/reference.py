@@ -1,0 +1,22 @@
+"""DuckDB reference SQL of the jobs, kept beside the job code as ``<name>.sql``.
+
+Each statement states what a job returns over the tables registered as views
+under their own names; the test suite runs it with DuckDB and compares the
+rows with the Spark job's.
+"""
+
+from __future__ import annotations
+
+from pathlib import Path
+
+_HERE = Path(__file__).parent
+
+
+def reference_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
+    return sorted(p.stem for p in _HERE.glob("*.sql"))
+
+
+def reference_sql(name: str) -> str:
+    """The reference SQL of job ``name``."""
+    return (_HERE / f"{name}.sql").read_text()

@@ -320,3 +320,27 @@ def enrichment_join(spark, root):
     t = _t(spark, root)
     left = unseen_batch(t).select(F.col("reviewId").alias("review_id"), "score", "fetched_at")
     return E.attach_enrichment(left, E.enrichment_outcomes(t.model_calls()))
+
+
+# --- topic models ----------------------------------------------------------
+
+def topic_classifier_train(spark, root):
+    """Topic classifier trained on human labels, applied to low-rated stored reviews."""
+    from revlens.operators import topic_models as TM
+    t = _t(spark, root)
+    return TM.topic_classifier(t.topic_labels(), t.history(), t.feed())
+
+
+def topic_model_lda(spark, root):
+    """LDA topics over low-rated review texts."""
+    from revlens.operators import topic_models as TM
+    return TM.lda_topics(_t(spark, root).history())
+
+
+# --- the whole report ------------------------------------------------------
+
+def review_report(spark, root, period="week", start="2024-01-01", end="2024-03-31"):
+    """Every numeric dashboard figure of one range and period, in long form."""
+    from revlens.plans.report import report_figures, review_report as build
+    t = _t(spark, root)
+    return report_figures(build(t.history(), t.app_info(), period, start, end))

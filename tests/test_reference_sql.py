@@ -1,0 +1,25 @@
+"""Every job with reference SQL returns the same rows as DuckDB at sf0.01."""
+
+import pytest
+
+from revlens.plans import jobs
+from revlens.plans.reference import reference_names, reference_sql
+from tests.compare import diff_results, duckdb_result
+
+# Jobs whose row-level function has a different name than the report it feeds.
+JOB_OF = {
+    "history_dedupe": jobs.history_dedupe_rows,
+    "refresh_marker": jobs.refresh_marker_rows,
+    "feed_scan_validate": jobs.feed_valid_rows,
+    "backfill_load": jobs.backfill_rows,
+}
+# Columns whose values are not unique among tied rows.
+IGNORE = {"newest_first": ("rank",)}
+
+
+@pytest.mark.parametrize("name", reference_names())
+def test_matches_reference(spark, sf001, name):
+    job = JOB_OF.get(name) or getattr(jobs, name)
+    got = job(spark, sf001).toPandas()
+    want = duckdb_result(reference_sql(name), sf001)
+    assert diff_results(got, want, IGNORE.get(name, ())) is None

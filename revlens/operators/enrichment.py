@@ -72,10 +72,11 @@ def enrichment_outcomes(calls: DataFrame, max_errors: int = MAX_ERRORS,
     )
 
     first_ok = F.col("first_ok")
-    first_reply = F.coalesce(first_ok["reply"], F.lit(TRANSLATION_FALLBACK))
-    needs_repair = first_ok.isNotNull() & ~is_valid_translation(first_ok["reply"])
+    first_reply = F.when(first_ok.isNull(), F.lit(TRANSLATION_FALLBACK)).otherwise(first_ok["reply"])
+    needs_repair = first_ok.isNotNull() & ~F.coalesce(is_valid_translation(first_ok["reply"]), F.lit(False))
     repair_ok = F.col("repair_ok")
-    valid_nos = F.transform(F.filter(repair_ok, lambda c: c["reply"].rlike(VALID_TRANSLATION)),
+    valid_nos = F.transform(F.filter(repair_ok, lambda c: F.coalesce(c["reply"].rlike(VALID_TRANSLATION),
+                                                                     F.lit(False))),
                             lambda c: c["no"])
     ok_nos = F.transform(repair_ok, lambda c: c["no"])
     failed_nos = F.filter(F.sequence(F.lit(1), F.lit(max_repair_calls)),
@@ -110,7 +111,7 @@ def enrichment_outcomes(calls: DataFrame, max_errors: int = MAX_ERRORS,
     calls_made = F.col("first_attempts") + F.when(F.col("needs_repair"), F.col("stop")).otherwise(F.lit(0))
 
     topic_ok = F.col("topic_ok")
-    raw_reply = F.coalesce(topic_ok["reply"], F.lit(TOPIC_FALLBACK))
+    raw_reply = F.when(topic_ok.isNull(), F.lit(TOPIC_FALLBACK)).otherwise(topic_ok["reply"])
     return staged.select(
         "review_id", "first_reply", "first_attempts", "first_status",
         content_english.alias("content_english"),
@@ -158,8 +159,9 @@ def attach_enrichment(rows: DataFrame, outcomes: DataFrame, id_col: str = "revie
     low = F.col("score").isNotNull() & (F.col("score") <= max_score)
     en, tp = F.col("_en"), F.col("_topic")
     if missing == "fallback":
-        en = F.coalesce(en, F.lit(TRANSLATION_FALLBACK))
-        tp = F.coalesce(tp, normalize_topic(F.lit(TOPIC_FALLBACK)))
+        absent = F.col("_rid").isNull()
+        en = F.when(absent, F.lit(TRANSLATION_FALLBACK)).otherwise(en)
+        tp = F.when(absent, normalize_topic(F.lit(TOPIC_FALLBACK))).otherwise(tp)
     joined = rows.join(right, F.col(id_col) == F.col("_rid"), "left")
     return (joined.withColumn("content_english", F.when(low, en))
             .withColumn("topic", F.when(low, tp))

@@ -241,5 +241,7 @@ def merge_latest(current: DataFrame, feed: DataFrame) -> DataFrame:
 def history_current_state(history: DataFrame) -> DataFrame:
     """Initial current-state table: each review's last stored row by review time."""
     row = F.struct(*[F.col(c) for c in (*REVIEW_COLUMNS, "app_id")])
-    return (history.groupBy("review_id").agg(F.max_by(row, F.col("reviewed_at")).alias("r"))
+    # Equal review times are broken in favour of enriched rows, then by name.
+    order = F.struct("reviewed_at", F.col("content_english").isNotNull(), F.col("topic").isNotNull(), "user_name")
+    return (history.groupBy("review_id").agg(F.max_by(row, order).alias("r"))
             .select("r.*", F.lit(None).cast("timestamp_ntz").alias("last_fetched_at")))

@@ -23,7 +23,7 @@ tp AS (
 ),
 tc AS (
   SELECT ids.review_id, ids.first_requested_at,
-         coalesce(e.reply, '[Topic: Others]') AS raw_reply,
+         CASE WHEN tp.no IS NULL THEN '[Topic: Others]' ELSE e.reply END AS raw_reply,
          CAST(coalesce(tp.no, 5) AS INTEGER) AS attempts,
          CASE WHEN tp.no IS NULL THEN 'fallback' ELSE 'ok' END AS status
   FROM ids LEFT JOIN tp USING (review_id)

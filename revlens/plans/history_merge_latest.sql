@@ -1,6 +1,8 @@
 -- Current state per review: latest fetched values over the last stored row.
 WITH h AS (
-  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id ORDER BY reviewed_at DESC) AS rn
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY review_id
+                                     ORDER BY reviewed_at DESC, content_english IS NOT NULL DESC,
+                                              topic IS NOT NULL DESC, user_name DESC NULLS LAST) AS rn
                  FROM review_history) WHERE rn = 1
 ),
 f AS (

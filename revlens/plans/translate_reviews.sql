@@ -16,7 +16,7 @@ fp AS (
   LEFT JOIN eff e ON e.review_id = ids.review_id AND e.task = 'translate' AND e.phase = 'first'
                  AND e.call_no = tf.no
 )
-SELECT review_id, coalesce(reply, '[EN: Cannot be translated]') AS first_reply,
+SELECT review_id, CASE WHEN no IS NULL THEN '[EN: Cannot be translated]' ELSE reply END AS first_reply,
        CAST(coalesce(no, 5) AS INTEGER) AS attempts,
        CASE WHEN no IS NULL THEN 'fallback' ELSE 'ok' END AS status
 FROM fp

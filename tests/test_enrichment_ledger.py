@@ -22,43 +22,43 @@ def brute_force(rows):
     for rid in {r[1] for r in rows}:
         def call(task, phase, no):
             r = eff.get((rid, task, phase, no))
-            return (r[7] if r is not None and r[6] == "ok" else None)
-        first, attempts = None, 5
+            return (True, r[7]) if r is not None and r[6] == "ok" else (False, None)
+        got, first, attempts = False, None, 5
         for no in range(1, 6):
-            reply = call("translate", "first", no)
-            if reply is not None:
-                first, attempts = reply, no
+            ok, reply = call("translate", "first", no)
+            if ok:
+                got, first, attempts = True, reply, no
                 break
         calls = attempts
-        if first is None:
+        if not got:
             text, status = "[EN: Cannot be translated]", "fallback"
-        elif VALID.match(first):
+        elif first is not None and VALID.match(first):
             text, status = first, "ok"
         else:
-            errors, last, text, status = 0, None, None, None
+            errors, any_ok, last, text, status = 0, False, None, None, None
             for no in range(1, 26):
                 calls += 1
-                reply = call("translate", "repair", no)
-                if reply is None:
+                ok, reply = call("translate", "repair", no)
+                if not ok:
                     errors += 1
                     if errors == 5:
                         break
                     continue
-                last = reply
-                if VALID.match(reply):
+                any_ok, last = True, reply
+                if reply is not None and VALID.match(reply):
                     text, status = reply, "repaired"
                     break
             if status is None:
-                text, status = (last, "invalid") if last is not None else ("[EN: Cannot be translated]", "fallback")
-        raw, t_att = None, 5
+                text, status = (last, "invalid") if any_ok else ("[EN: Cannot be translated]", "fallback")
+        t_ok, raw, t_att = False, None, 5
         for no in range(1, 6):
-            reply = call("topic", "first", no)
-            if reply is not None:
-                raw, t_att = reply, no
+            ok, reply = call("topic", "first", no)
+            if ok:
+                t_ok, raw, t_att = True, reply, no
                 break
-        t_status = "ok" if raw is not None else "fallback"
-        raw = raw if raw is not None else "[Topic: Others]"
-        topic = next((t for t in TOPICS if t in raw), raw)
+        t_status = "ok" if t_ok else "fallback"
+        raw = raw if t_ok else "[Topic: Others]"
+        topic = next((t for t in TOPICS if t in raw), raw) if raw is not None else None
         out[rid] = (text, status, calls, raw, topic, t_att, t_status)
     return out
 
@@ -81,8 +81,9 @@ def random_ledger(seed, reviews=60):
                     cid += 1
                     ok = rnd.random() < 0.55
                     pool = topics if task == "topic" else replies
+                    reply = (None if rnd.random() < 0.03 else rnd.choice(pool)) if ok else None
                     rows.append((cid, rid, task, phase, no, t0 + dt.timedelta(seconds=rnd.randint(0, 10_000)),
-                                 "ok" if ok else "error", rnd.choice(pool) if ok else None,
+                                 "ok" if ok else "error", reply,
                                  None if ok else "Timeout", 10, 3 if ok else None))
     return rows
 

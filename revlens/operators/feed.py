@@ -205,7 +205,7 @@ def delivery_overlap_stats(feed: DataFrame, known_ids: DataFrame, late_seconds:
                    .join(known_ids.select(F.col("review_id").alias("reviewId")), "reviewId", "left_anti"))
     flagged = per_review.join(first_fetch, "reviewId", "left")
     is_new = F.col("_first").isNotNull() & (F.col("fetched_at") == F.col("_first"))
-    lag_s = F.unix_timestamp(F.col("fetched_at").cast("timestamp")) - F.unix_timestamp(F.col("at").cast("timestamp"))
+    lag_s = F.timestamp_diff("SECOND", F.col("at"), F.col("fetched_at"))
     return (flagged.groupBy(*DELIVERY_KEYS)
             .agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("reviews"),
                  F.count_if(is_new).alias("new_reviews"),
@@ -245,3 +245,21 @@ def history_current_state(history: DataFrame) -> DataFrame:
     order = F.struct("reviewed_at", F.col("content_english").isNotNull(), F.col("topic").isNotNull(), "user_name")
     return (history.groupBy("review_id").agg(F.max_by(row, order).alias("r"))
             .select("r.*", F.lit(None).cast("timestamp_ntz").alias("last_fetched_at")))
+
+
+def reply_latency_report(feed: DataFrame) -> DataFrame:
+    """Developer replies per app and review month, from each review's latest fetch.
+
+    reviews, replied (a reply exists), reply_rate (percent), and the mean
+    and maximum hours from the review to its reply.
+    """
+    latest = latest_delivery(feed)
+    hours = F.timestamp_diff("SECOND", F.col("at"), F.col("repliedAt")) / 3600.0
+    return (latest.groupBy("app_id", month_start("at").alias("month"))
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count("repliedAt").alias("replied"),
+                 F.avg(hours).alias("mean_reply_hours"),
+                 F.max(hours).alias("max_reply_hours"))
+            .withColumn("reply_rate", F.col("replied") / F.col("reviews") * 100.0)
+            .select("app_id", "month", "reviews", "replied", "reply_rate", "mean_reply_hours",
+                    "max_reply_hours"))

@@ -130,3 +130,20 @@ def lda_topics(history: DataFrame, k: int = 6, max_iter: int = 20, vocab_size: i
                          (F.array_position(F.col("d"), F.array_max("d")) - 1).cast("int").alias("topic"),
                          F.array_max("d").alias("weight"))
     return best.join(F.broadcast(terms), "topic").select("review_id", "topic", "weight", "top_terms")
+
+
+def topic_label_agreement(labels: DataFrame, history: DataFrame, topics=TOPICS) -> DataFrame:
+    """How often the stored (model-assigned) topic agrees with the human label.
+
+    Per human label: reviews carrying that label and at least one stored row
+    with a known topic, how many of them have a stored row with the same
+    topic, and that share in percent.
+    """
+    stored = (history.where(F.col("topic").isin(*topics))
+              .groupBy("review_id").agg(F.collect_set("topic").alias("stored")))
+    joined = canonical_labels(labels, topics).join(stored, "review_id")
+    return (joined.groupBy("label")
+            .agg(F.count(F.lit(1)).alias("reviews"),
+                 F.count_if(F.array_contains("stored", F.col("label"))).alias("agreeing"))
+            .select(F.col("label").alias("topic"), "reviews", "agreeing",
+                    (F.col("agreeing") / F.col("reviews") * 100.0).alias("agreement_pct")))

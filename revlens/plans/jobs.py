@@ -344,3 +344,17 @@ def review_report(spark, root, period="week", start="2024-01-01", end="2024-03-3
     from revlens.plans.report import report_figures, review_report as build
     t = _t(spark, root)
     return report_figures(build(t.history(), t.app_info(), period, start, end))
+
+
+# --- added reports ---------------------------------------------------------
+
+def reply_latency_report(spark, root):
+    """Developer reply rate and latency per app and review month."""
+    return FD.reply_latency_report(_t(spark, root).feed())
+
+
+def topic_label_agreement(spark, root):
+    """Agreement of stored model topics with human labels, per label."""
+    from revlens.operators import topic_models as TM
+    t = _t(spark, root)
+    return TM.topic_label_agreement(t.topic_labels(), t.history())

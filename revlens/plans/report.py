@@ -60,14 +60,11 @@ def report_figures(figures: dict[str, DataFrame]) -> DataFrame:
     value.
     """
     def long(df, figure, label_col, value_cols, bucket=False):
-        out = None
-        for v in value_cols:
-            part = df.select(F.lit(figure).alias("figure"), "app_id",
-                             (F.col("bucket") if bucket else F.lit(None).cast("date")).alias("bucket"),
-                             (F.col(label_col) if label_col else F.lit(v)).cast("string").alias("label"),
-                             F.col(v).cast("double").alias("value"))
-            out = part if out is None else out.unionByName(part)
-        return out
+        values = F.array(*[F.struct((F.col(label_col) if label_col else F.lit(v)).cast("string").alias("label"),
+                                    F.col(v).cast("double").alias("value")) for v in value_cols])
+        return df.select(F.lit(figure).alias("figure"), "app_id",
+                         (F.col("bucket") if bucket else F.lit(None).cast("date")).alias("bucket"),
+                         F.explode(values).alias("x")).select("figure", "app_id", "bucket", "x.label", "x.value")
 
     parts = [
         long(figures["scorecard"], "scorecard", None, ["average_rating", "total_reviews"]),

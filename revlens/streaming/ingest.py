@@ -53,7 +53,7 @@ def new_in_batch(batch: DataFrame, known_ids: DataFrame | None) -> DataFrame:
     Known ids are scanned (one column) and semi-joined with the batch's ids;
     the batch side is broadcast when its measured id count is small enough.
     """
-    first = FD.first_delivery(batch).persist()
+    first = FD.first_delivery(batch)
     if known_ids is None:
         return first
     ids = first.select(F.col("reviewId").alias("_bid"))
@@ -68,16 +68,19 @@ def ingest_batch(batch: DataFrame, history_path: str, calls: DataFrame,
                  extra_known: DataFrame | None = None) -> int:
     """Store the new reviews of one micro-batch; returns the rows appended."""
     spark = batch.sparkSession
-    known = _stored_ids(spark, history_path)
-    if extra_known is not None:
-        extra = extra_known.select("review_id")
-        known = extra if known is None else known.unionByName(extra)
-    new = new_in_batch(batch, known)
-    rows = enrich_new_rows(new, calls).persist()
+    batch = batch.persist()
     try:
-        return sinks.append_reviews(rows, history_path)
+        known = _stored_ids(spark, history_path)
+        if extra_known is not None:
+            extra = extra_known.select("review_id")
+            known = extra if known is None else known.unionByName(extra)
+        rows = enrich_new_rows(new_in_batch(batch, known), calls).persist()
+        try:
+            return sinks.append_reviews(rows, history_path)
+        finally:
+            rows.unpersist()
     finally:
-        rows.unpersist()
+        batch.unpersist()
 
 
 def start_incremental_ingest(spark: SparkSession, landing_path: str, history_path: str,

@@ -42,8 +42,12 @@ def start_first_seen_log(spark: SparkSession, landing_path: str, log_path: str,
                          fmt: str = "parquet", max_files_per_trigger: int | None = None):
     """Stream landed deliveries into the first-seen log (exactly once per id)."""
     def process(batch_df: DataFrame, batch_id: int) -> None:
-        new = new_in_batch(batch_df, _logged_ids(batch_df.sparkSession, log_path))
-        new.select(*FIRST_SEEN.fieldNames()).write.mode("append").parquet(log_path)
+        batch = batch_df.persist()
+        try:
+            new = new_in_batch(batch, _logged_ids(batch.sparkSession, log_path))
+            new.select(*FIRST_SEEN.fieldNames()).write.mode("append").parquet(log_path)
+        finally:
+            batch.unpersist()
 
     return (read_deliveries(spark, landing_path, fmt, max_files_per_trigger)
             .writeStream.foreachBatch(process)

@@ -1,4 +1,4 @@
-"""DuckDB reference SQL of the jobs, kept beside the job code as ``<name>.sql``.
+"""Expected results of the jobs as DuckDB SQL, kept beside the job code as ``<name>.sql``.
 
 Each statement states what a job returns over the tables registered as views
 under their own names; the test suite runs it with DuckDB and compares the
@@ -12,11 +12,11 @@ from pathlib import Path
 _HERE = Path(__file__).parent
 
 
-def reference_names() -> list[str]:
-    """Names of the jobs that have reference SQL."""
+def sql_job_names() -> list[str]:
+    """Names of the jobs whose result is stated in SQL."""
     return sorted(p.stem for p in _HERE.glob("*.sql"))
 
 
-def reference_sql(name: str) -> str:
-    """The reference SQL of job ``name``."""
+def expected_sql(name: str) -> str:
+    """The SQL stating what job ``name`` returns."""
     return (_HERE / f"{name}.sql").read_text()

@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference result."""
+"""Helpers to compare a Spark result with a DuckDB result of the expected SQL."""
 
 from __future__ import annotations
 
@@ -68,10 +68,10 @@ def diff_results(spark_pdf: pd.DataFrame, ref_pdf: pd.DataFrame, ignore=()) -> s
     cols = [c for c in spark_pdf.columns if c not in ignore]
     missing = [c for c in cols if c not in ref_pdf.columns]
     if missing:
-        return f"reference lacks columns {missing}"
+        return f"expected result lacks columns {missing}"
     a, b = rows_of(spark_pdf, cols), rows_of(ref_pdf, cols)
     if len(a) != len(b):
-        return f"row count {len(a)} != reference {len(b)}"
+        return f"row count {len(a)} != expected {len(b)}"
     for i, (x, y) in enumerate(zip(a, b)):
         if x != y:
             return f"first difference at sorted row {i}:\n spark={x}\n ref  ={y}"

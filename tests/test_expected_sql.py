@@ -1,9 +1,9 @@
-"""Every job with reference SQL returns the same rows as DuckDB at sf0.01."""
+"""Every job with expected SQL returns the same rows as DuckDB at sf0.01."""
 
 import pytest
 
 from revlens.plans import jobs
-from revlens.plans.reference import reference_names, reference_sql
+from revlens.plans.expected_sql import expected_sql, sql_job_names
 from tests.compare import diff_results, duckdb_result
 
 # Jobs whose row-level function has a different name than the report it feeds.
@@ -17,9 +17,9 @@ JOB_OF = {
 IGNORE = {"newest_first": ("rank",)}
 
 
-@pytest.mark.parametrize("name", reference_names())
-def test_matches_reference(spark, sf001, name):
+@pytest.mark.parametrize("name", sql_job_names())
+def test_matches_expected_sql(spark, sf001, name):
     job = JOB_OF.get(name) or getattr(jobs, name)
     got = job(spark, sf001).toPandas()
-    want = duckdb_result(reference_sql(name), sf001)
+    want = duckdb_result(expected_sql(name), sf001)
     assert diff_results(got, want, IGNORE.get(name, ())) is None

@@ -141,11 +141,15 @@ def distinct_reviews(df: DataFrame) -> DataFrame:
 def duplicate_review_audit(df: DataFrame) -> DataFrame:
     """Review ids stored more than once, classified as repeat, renamed or changed.
 
-    Whole rows are first collapsed with their multiplicity, so the per-id
-    step sees each distinct row once.
+    Repeated ids are found first with an id-only aggregate; only their rows
+    are then collapsed on all columns, so the wide shuffle covers the
+    duplicates rather than the whole history.
     """
     cols = [c for c in HISTORY_COLUMNS if c in df.columns]
-    distinct_rows = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    repeated = (df.groupBy("review_id").agg(F.count(F.lit(1)).alias("_c"))
+                .where(F.col("_c") > 1).select("review_id"))
+    distinct_rows = (df.join(repeated, "review_id", "left_semi")
+                     .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
     per_id = (distinct_rows.groupBy("review_id")
               .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                    (F.count_distinct("user_name")

@@ -215,12 +215,21 @@ APP_ATTRIBUTES = ("title", "developer", "genre", "installs", "min_installs", "sc
                   "ratings", "reviews", "version")
 
 
-def app_info_transpose(latest: DataFrame, attributes=APP_ATTRIBUTES) -> DataFrame:
-    """Attribute-by-app view: one row per (app, attribute), values as strings."""
+def app_info_transpose(latest: DataFrame, attributes=APP_ATTRIBUTES, wide: bool = False) -> DataFrame:
+    """Attribute-by-app view of the current metadata, values as strings.
+
+    Long form (default): one row per (app, attribute) with the app's title
+    as ``title_header``.  Wide form: one row per attribute and one column per
+    app title; the pivot lists the apps first, so use it for a bounded set
+    of apps (one row per app in ``latest``).
+    """
     per = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"))
                     for a in attributes])
-    return (latest.select("app_id", F.col("title").alias("title_header"), F.explode(per).alias("x"))
+    long = (latest.select("app_id", F.col("title").alias("title_header"), F.explode(per).alias("x"))
             .select("app_id", "title_header", "x.attribute", "x.value"))
+    if not wide:
+        return long
+    return long.groupBy("attribute").pivot("title_header").agg(F.first("value"))
 
 
 def report_scorecard(rows: DataFrame, apps: DataFrame) -> DataFrame:

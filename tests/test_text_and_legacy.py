@@ -108,3 +108,15 @@ def test_history_union_counts_both(spark, legacy):
     u = L.history_union(hist, legacy)
     assert u.count() == 6
     assert sorted(r[0] for r in u.groupBy("source").count().select("count").collect()) == [3, 3]
+
+
+def test_wide_app_view(spark):
+    # Invented snapshot of two apps.
+    latest = spark.createDataFrame(
+        [("a", "App A", "Dev", "Video", "1.000+", 1000, 4.5, 10, 5, "1.0"),
+         ("b", "App B", "Dev", "Video", None, 500, None, 3, 1, "2.0")],
+        "app_id string, title string, developer string, genre string, installs string, min_installs bigint, "
+        "score double, ratings bigint, reviews bigint, version string")
+    wide = {r["attribute"]: (r["App A"], r["App B"]) for r in SC.app_info_transpose(latest, wide=True).collect()}
+    assert wide["score"] == ("4.5", None) and wide["installs"] == ("1.000+", None)
+    assert len(SC.app_info_transpose(latest).collect()) == 18

@@ -149,4 +149,4 @@ def run_merge_latest(spark, history: DataFrame, feed: DataFrame, state_path: str
         current = FD.history_current_state(history)
     merged = FD.merge_latest(current, feed)
     sinks.append_version(merged, state_path, version)
-    return sinks.read_latest_version(spark, state_path, STATE_SCHEMA)
+    return sinks.read_version(spark, state_path, STATE_SCHEMA, version)

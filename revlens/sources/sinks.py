@@ -78,6 +78,13 @@ def append_version(state: DataFrame, path: str, version: int) -> None:
      .write.mode("append").partitionBy("version").parquet(path))
 
 
+def read_version(spark: SparkSession, path: str, declared, version: int) -> DataFrame:
+    """One version of a versioned state table (partition pruned)."""
+    versioned = T.StructType(list(declared.fields) + [T.StructField("version", T.LongType())])
+    return (spark.read.schema(versioned).parquet(path)
+            .where(F.col("version") == F.lit(int(version)).cast("bigint")).drop("version"))
+
+
 def read_latest_version(spark: SparkSession, path: str, declared) -> DataFrame | None:
     """Latest complete version of a versioned state table, or None if it has none."""
     try:

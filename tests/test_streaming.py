@@ -69,3 +69,17 @@ def test_intake_counts_each_review_once(spark, sf001, scratch_dir):
     assert total == feed.select("reviewId").distinct().count()
     want = intake.sentiment_counts(intake.first_fetch_rows(feed))
     assert res.exceptAll(want).count() == 0 and want.exceptAll(res).count() == 0
+
+
+def test_ingest_reads_json_deliveries(spark, sf001, scratch_dir):
+    t = Tables(spark, sf001)
+    feed = t.feed().where(F.col("fetched_at") >= F.lit("2024-06-01").cast("timestamp_ntz"))
+    feed.coalesce(1).write.json(f"{scratch_dir}/landing")
+    q = ingest.start_incremental_ingest(spark, f"{scratch_dir}/landing", f"{scratch_dir}/out",
+                                        f"{scratch_dir}/ckpt", t.model_calls(),
+                                        extra_known=jobs.known_ids(t), fmt="json")
+    q.awaitTermination()
+    got = sinks.read_store(spark, f"{scratch_dir}/out")
+    want = (feed.join(jobs.known_ids(t).withColumnRenamed("review_id", "reviewId"), "reviewId", "left_anti")
+            .select("reviewId").distinct().count())
+    assert got.count() == want == got.select("review_id").distinct().count()

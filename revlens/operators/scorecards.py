@@ -6,6 +6,7 @@ an app holding a third of the reviews does not pile up in one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -105,6 +106,15 @@ def global_rank(df: DataFrame, order, rank_col: str = "rank", partitions: int |
                .withColumn("_part", F.spark_partition_id())
                .withColumn("_pos", F.monotonically_increasing_id()))
     ordered = ordered.withColumn("_pos", F.col("_pos") - F.shiftleft(F.col("_part").cast("bigint"), 33))
+    # Partition ids and positions must be the same for the counting branch
+    # and the numbering branch, whatever adaptive execution coalesces, so the
+    # numbered rows are materialised once: a reliable checkpoint in the
+    # shared checkpoint folder when one is configured, else a disk-backed cache.
+    if spark.sparkContext.getCheckpointDir():
+        ordered = ordered.checkpoint(eager=True)
+    else:
+        ordered = ordered.persist(StorageLevel.MEMORY_AND_DISK)
+        ordered.count()
     sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_part", (F.sum("_n").over(Window.orderBy("_part")) - F.col("_n")).alias("_offset"))
     return (ordered.join(F.broadcast(offsets), "_part")

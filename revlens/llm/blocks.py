@@ -94,7 +94,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = 1 << 20) -
 
 def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
          block_bytes: int = 1 << 20) -> DataFrame:
-    """Checkpointed blocks of all documents, spread evenly over the cluster.
+    """Checkpointed blocks of all documents.
 
     The checkpoint fixes which block a document is in, so a lost executor
     cannot change it between questions.
@@ -109,9 +109,7 @@ def pack(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 "body": [press.compress(b.data)]})
             n += 1
 
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (select_texts(docs, id_col, text_col).mapInArrow(packed, SCHEMA)
-            .repartition(partitions, "block").checkpoint())
+    return select_texts(docs, id_col, text_col).mapInArrow(packed, SCHEMA).checkpoint()
 
 
 def unpack(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[Block, dict]]:
@@ -132,13 +130,13 @@ def bucket_count(blocks: DataFrame, bucket_bytes: int) -> int:
 
 def bucket_cuts(keys: np.ndarray, buckets: int) -> np.ndarray:
     """Where each bucket's share of sorted 64-bit keys begins; buckets own equal ranges of keys."""
-    edges = [np.uint64((b << 64) // buckets) for b in range(1, buckets)]
+    edges = [(b << 64) // buckets for b in range(1, buckets)]
     return np.concatenate([[0], np.searchsorted(keys, np.array(edges, np.uint64)), [len(keys)]]).astype(np.int64)
 
 
 def distinct(keys: np.ndarray, owners: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Sorted distinct keys, each row's index in them, and the least and greatest owner of each."""
-    order = np.argsort(keys, kind="stable")
+    order = np.argsort(keys)
     ranked, owners = keys[order], owners[order]
     fresh = np.ones(len(keys), bool)
     fresh[1:] = ranked[1:] != ranked[:-1]
@@ -177,14 +175,16 @@ def split_flags(flags: np.ndarray, sizes: list[int]) -> list[bytes]:
 
 
 def flags_of(replies: list[bytes] | None) -> np.ndarray:
-    return np.frombuffer(b"".join(replies or []), np.uint8).astype(bool)
+    return np.frombuffer(b"".join(replies or []), np.uint8)
 
 
-def shared_keys(keys: Callable[[Block], tuple[np.ndarray, np.ndarray]], buckets: int):
+def shared_keys(keys: Callable[[Block], tuple[np.ndarray, np.ndarray]], buckets: int, common: int = 1 << 31):
     """Question and answer that tell which of a block's keys other blocks have too.
 
     ``keys(block)`` gives a hash and a document index for each occurrence.
-    Forty bits of a hash are sent besides those that its bucket implies.
+    Forty bits of a hash are sent besides those that its bucket implies.  The
+    reply for a key is 0, 1 if several blocks have it, or 2 if more than
+    ``common`` have it.
     """
     def question(block, row):
         unique = distinct(*keys(block))[0]
@@ -195,9 +195,9 @@ def shared_keys(keys: Callable[[Block], tuple[np.ndarray, np.ndarray]], buckets:
         parts = [np.frombuffer(m, np.uint8).reshape(-1, 5) for m in sent]
         wide = np.zeros((sum(map(len, parts)), 8), np.uint8)
         wide[:, :5] = np.concatenate(parts)
-        _, index, least, greatest = distinct(wide.view(np.uint64).ravel(),
-                                             np.repeat(np.arange(len(parts)), [len(p) for p in parts]))
-        return split_flags((greatest > least)[index], [len(p) for p in parts])
+        # No block sends a key twice, so a key's rows are the blocks that have it.
+        _, index, have = np.unique(wide.view(np.uint64).ravel(), return_inverse=True, return_counts=True)
+        return split_flags((have > 1).astype(np.uint8)[index] + (have > common)[index], [len(p) for p in parts])
 
     return question, answer
 

@@ -60,7 +60,7 @@ class _Words:
         """Positions and hashes of the windows around anchors that several documents have."""
         at, keys = self.anchors()
         _, index, least, greatest = distinct(keys, self.doc[at])
-        at = at[((greatest > least) | flags_of(shared))[index]] if len(at) else at
+        at = at[((greatest > least) | (flags_of(shared) > 0))[index]] if len(at) else at
         near = np.zeros(len(self.doc) + 1, np.int64)
         np.add.at(near, np.maximum(at - self.period + 1, 0), 1)
         np.add.at(near, at + 1, -1)
@@ -113,7 +113,7 @@ def remove_repeated_passages(docs: DataFrame, window_words: int = 13, id_col: st
             at, keys = words.extended(row["shared"])
             ids = block.ids[words.doc[at]]
             _, index, least, _ = distinct(keys, ids)
-            at = at[(ids > least[index]) | flags_of(row["earlier"])[index]] if len(at) else at
+            at = at[(ids > least[index]) | (flags_of(row["earlier"]) > 0)[index]] if len(at) else at
             cover = np.zeros(len(words.doc) + 1, np.int64)
             np.add.at(cover, at, 1)
             np.add.at(cover, at + window_words, -1)

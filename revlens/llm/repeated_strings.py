@@ -152,7 +152,7 @@ def _earlier(data: np.ndarray, length: np.ndarray, owner: np.ndarray, window: in
     piece = np.repeat(np.arange(len(first)), length_of)
     within = np.arange(len(text)) - begin[piece]
 
-    order = suffix_array(text.astype(np.int64) + 1)
+    order = suffix_array(text.astype(np.int64) + 1, window)
     order = order[within[order] <= length_of[piece[order]] - window]
     # Neighbours are compared eight bytes at a time; the last eight may overlap those before.
     raw = np.append(text, np.zeros(8, np.uint8)).tobytes()

@@ -19,8 +19,12 @@ def _pair(high: np.ndarray, low: np.ndarray) -> np.ndarray:
     return high * (int(low.max(initial=0)) + 1) + low
 
 
-def suffix_array(text: np.ndarray) -> np.ndarray:
-    """Start positions of all suffixes of an array of positive integers, in lexicographic order."""
+def suffix_array(text: np.ndarray, depth: int | None = None) -> np.ndarray:
+    """Start positions of all suffixes of an array of positive integers, in lexicographic order.
+
+    With a ``depth``, suffixes with the same first ``depth`` symbols stand
+    together, but in any order; names that cover so many are not ordered further.
+    """
     n = len(text)
     if n < 2:
         return np.arange(n)
@@ -30,10 +34,10 @@ def suffix_array(text: np.ndarray) -> np.ndarray:
     triples = _pair(padded[sampled], _pair(padded[sampled + 1], padded[sampled + 2]))
     order = np.argsort(triples)
     fresh = np.diff(triples[order], prepend=-1) != 0
-    if not fresh.all():
+    if not fresh.all() and (depth is None or depth > 3):
         names = np.empty(len(order), np.int64)
         names[order] = np.cumsum(fresh)
-        order = suffix_array(names)
+        order = suffix_array(names, depth and -(-depth // 3))
     sampled = sampled[order]
     rank = np.zeros(n + 4, np.int64)
     rank[sampled] = np.arange(1, len(sampled) + 1)

@@ -40,9 +40,10 @@ class Sequence:
         down = _power("down", _INVERSE, len(self.sums))
         return mix((self.sums[stop] - self.sums[start]) * down[start])
 
-    def windows(self, k: int) -> np.ndarray:
-        """Hash of the k symbols from each position that has so many."""
+    def windows(self, k: int, mixed: bool = True) -> np.ndarray:
+        """Hash of the k symbols from each position that has so many; if not mixed, its high bits are the best."""
         n = len(self.sums) - k
         if n <= 0:
             return np.zeros(0, np.uint64)
-        return mix((self.sums[k:] - self.sums[:n]) * _power("down", _INVERSE, n))
+        found = (self.sums[k:] - self.sums[:n]) * _power("down", _INVERSE, n)
+        return mix(found) if mixed else found

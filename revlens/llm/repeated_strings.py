@@ -51,7 +51,7 @@ class _Pieces:
         self.gram = 2 * window // 5
         self.text = Sequence(BYTE_VALUES[block.data])
         n = max(0, len(block.data) - window + 1)
-        self.grams = self.text.windows(self.gram)
+        self.grams = self.text.windows(self.gram, mixed=False)
         self.least = _least_of(self.grams, window - self.gram + 1)[:n]
         short = np.zeros(len(block.data) + 1, np.int8)
         np.add.at(short, np.maximum(block.ends - window + 1, block.starts), 1)
@@ -150,10 +150,11 @@ def _earlier(data: np.ndarray, length: np.ndarray, owner: np.ndarray, window: in
     text = _gather(data, (end - length)[first], length_of)
     begin = np.cumsum(length_of) - length_of
     piece = np.repeat(np.arange(len(first)), length_of)
-    within = np.arange(len(text)) - begin[piece]
+    within = np.arange(len(text)) - np.repeat(begin, length_of)
+    whole = within <= np.repeat(length_of - window, length_of)
 
     order = suffix_array(text.astype(np.int64) + 1, window)
-    order = order[within[order] <= length_of[piece[order]] - window]
+    order = order[whole[order]]
     # Neighbours are compared eight bytes at a time; the last eight may overlap those before.
     raw = np.append(text, np.zeros(8, np.uint8)).tobytes()
     eight = np.ndarray(len(text), np.uint64, raw, strides=(1,))

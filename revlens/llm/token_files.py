@@ -164,7 +164,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         "doc_id": pa.array(ids[a:a + 1000]), "start": pa.array(start + begin),
                         "ids": pa.array([tokens[x:y].astype("<u4").tobytes() for x, y in zip(begin, stop)], pa.binary())})
 
-    return files.repartition("file").mapInArrow(rows, "doc_id long, start long, ids binary")
+    return files.repartition(max(1, files.count())).mapInArrow(rows, "doc_id long, start long, ids binary")
 
 
 def _uri(folder: str) -> str:

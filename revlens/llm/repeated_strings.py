@@ -48,7 +48,7 @@ class _Pieces:
 
     def __init__(self, block: Block, window: int):
         self.block, self.window = block, window
-        self.gram = 2 * window // 5
+        self.gram = window // 2
         self.text = Sequence(BYTE_VALUES[block.data])
         n = max(0, len(block.data) - window + 1)
         self.grams = self.text.windows(self.gram, mixed=False)

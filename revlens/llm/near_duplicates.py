@@ -128,7 +128,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
     sets = rows.select("doc_id", "s", "t", "signature").join(equal, ["doc_id", "s", "t"], "left_semi")
 
     band = F.expr(f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(b, substring(signature, b * {4 * ROWS} + 1, {4 * ROWS})))")
-    banded = sets.select("doc_id", F.explode(band).alias("bucket"))
+    banded = sets.select("doc_id", F.posexplode(band).alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = banded.join(shared, "bucket").checkpoint()
 
@@ -140,10 +140,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
             hashes, owner = shingles(block, words)
             ends = np.searchsorted(owner, np.arange(len(block.ids) + 1))
             yield pa.RecordBatch.from_arrays([
-                pa.array(block.ids), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes.view(np.int64)))],
-                ["doc_id", "shingles"])
+                pa.array(block.ids), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes.view(np.int64))),
+                pa.array([np.unique(hashes[a:b].astype(np.uint32)).tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
+                ["doc_id", "shingles", "halves"])
 
-    full = (texts.join(some, "doc_id", "left_semi").mapInArrow(hashed, "doc_id long, shingles array<long>")
+    full = (texts.join(some, "doc_id", "left_semi").mapInArrow(hashed, "doc_id long, shingles array<long>, halves binary")
             .join(sets.select("doc_id", "signature"), "doc_id").dropDuplicates(["doc_id"]).checkpoint())
 
     def both(pairs, *columns):
@@ -168,19 +169,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
 
     # Buckets whose sets aren't all in one component yet.
     known = connected_components(links).select(F.col("id").alias("doc_id"), "component").checkpoint()
-    placed = (members.select("doc_id", "bucket", "n").join(known, "doc_id", "left")
+    placed = (members.select("doc_id", "band", "bucket", "n").join(known, "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
     split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
     parts = F.ceil(F.col("n") / chunk).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     open_sets = (placed.join(split.select("bucket"), "bucket", "left_semi").withColumn("part", part)
-                 .join(full.select("doc_id", "signature"), "doc_id")
+                 .join(full.select("doc_id", "signature", "halves"), "doc_id")
                  .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
-                 .select("bucket", "doc_id", "component", "signature", "part",
+                 .select("bucket", "band", "doc_id", "component", "signature", "halves", "part",
                          F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j")))
 
     def across(group: pa.Table) -> pa.Table:
-        return _across(group, least)
+        return _across(group, least, similarity)
 
     found = open_sets.groupBy("bucket", "i", "j").applyInArrow(across, "a long, b long").distinct()
     links = links.unionByName(confirmed(found))
@@ -191,21 +192,34 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
             .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
-def _across(group: pa.Table, least: list[int]) -> pa.Table:
-    """Possible matches between two parts of a bucket, or within one, that lie in different components."""
+def _across(group: pa.Table, least: list[int], similarity: float) -> pa.Table:
+    """Links between two parts of a bucket, or within one, that join different components.
+
+    Possible matches are compared by halves of their shingles' hashes.  A set
+    that already came into a component isn't compared with the rest of it.
+    """
     ids, component = group.column("doc_id").to_numpy(), group.column("component").to_numpy()
     part, signature = group.column("part").to_numpy(), _array(group.column("signature"))
+    halves = [np.frombuffer(h, np.uint32) for h in group.column("halves").to_pylist()]
+    band = group.column("band")[0].as_py()
+    bands = signature.reshape(len(ids), BANDS, ROWS)
     within = group.column("i")[0].as_py() == group.column("j")[0].as_py()
-    _, where, size = np.unique(component, return_inverse=True, return_counts=True)
+    _, place, size = np.unique(component, return_inverse=True, return_counts=True)
     # The largest component needs no turn of its own: the others are compared with it.
-    turns = np.flatnonzero(where != size.argmax())
-    done = np.zeros(len(ids), bool)
-    a, b = [], []
+    turns = np.flatnonzero(place != size.argmax())
+    done, found = np.zeros(len(ids), bool), []
     for i in turns:
         done[i] = True
-        others = np.flatnonzero(~done & (component != component[i]) & (within | (part != part[i])))
+        others = np.flatnonzero(~done & (place != place[i]) & (within | (part != part[i])))
         hits = others[likely(signature[i], signature[others], least)]
-        a.append(np.maximum(ids[hits], ids[i]))
-        b.append(np.minimum(ids[hits], ids[i]))
-    join = lambda x: pa.array(np.concatenate([np.zeros(0, np.int64), *x]), pa.int64())
-    return pa.table({"a": join(a), "b": join(b)})
+        # A pair is compared in the first band that it shares.
+        hits = hits[~(bands[hits, :band] == bands[i, :band]).all(2).any(1)]
+        for j in hits:
+            if place[j] == place[i]:
+                continue
+            common = len(np.intersect1d(halves[i], halves[j], assume_unique=True))
+            if 100 * common >= round(100 * similarity) * (len(halves[i]) + len(halves[j]) - common):
+                found.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
+                place[place == place[i]] = place[j]
+    a, b = zip(*found) if found else ((), ())
+    return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})

@@ -101,7 +101,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
     ``words``-word shingles (A-Z in lower case) is ``similarity`` or more.
     Returns ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id that
     links lead to, its own included) and ``kept`` (whether that is its own).
-    Documents without words are linked with nothing.  ``miss`` is the chance at
+    Documents without words are linked with nothing; rows with the same id are
+    taken to have the same text.  ``miss`` is the chance at
     which a pair is dropped before its full sets are compared.  Sets of one
     bucket are compared in pieces of ``chunk``.
     """
@@ -132,20 +133,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
     shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = banded.join(shared, "bucket").checkpoint()
 
-    # One text per set that has a candidate, for the exact comparison.
+    # Full sets of the texts that have candidates; signing them again is cheaper than moving all signatures.
     some = members.select("doc_id").distinct()
 
     def hashed(batches):
         for block in text_blocks(batches):
             hashes, owner = shingles(block, words)
-            ends = np.searchsorted(owner, np.arange(len(block.ids) + 1))
+            some, begin = np.unique(owner, return_index=True)
             yield pa.RecordBatch.from_arrays([
-                pa.array(block.ids), pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(hashes.view(np.int64))),
-                pa.array([np.unique(hashes[a:b].astype(np.uint32)).tobytes() for a, b in zip(ends[:-1], ends[1:])], pa.binary())],
-                ["doc_id", "shingles", "halves"])
-
-    full = (texts.join(some, "doc_id", "left_semi").mapInArrow(hashed, "doc_id long, shingles array<long>, halves binary")
-            .join(sets.select("doc_id", "signature"), "doc_id").dropDuplicates(["doc_id"]).checkpoint())
+                pa.array(block.ids[some]), pa.ListArray.from_arrays(pa.array(np.append(begin, len(owner)).astype(np.int32)),
+                                                             pa.array(hashes.view(np.int64))),
+                pa.array([np.unique(hashes[a:b].astype(np.uint32)).tobytes() for a, b in zip(begin, np.append(begin[1:], len(owner)))],
+                         pa.binary()),
+                pa.array([x.tobytes() for x in signatures(hashes, begin)] if len(begin) else [], pa.binary())],
+                ["doc_id", "shingles", "halves", "signature"])
+
+    full = (texts.join(some, "doc_id", "left_semi").mapInArrow(hashed, "doc_id long, shingles array<long>, halves binary, signature binary")
+            .dropDuplicates(["doc_id"]).checkpoint())
 
     def both(pairs, *columns):
         for side in ("a", "b"):

@@ -139,12 +139,16 @@ def newest_reviews(feed: DataFrame, n: int = 5000) -> DataFrame:
     """The newest ``n`` distinct reviews of each app and locale.
 
     Each review is taken from its latest fetch; ranking is by review time
-    descending, then review id.  The per-group limit is applied partially
-    before the shuffle, so a hot app ships at most ``n`` rows per task.
+    descending, then review id.  Reviews are ranked within 64 parts of each
+    locale first, so a hot app is spread over tasks and the final ranking
+    sees at most ``64 * n`` rows of it.
     """
-    latest = latest_delivery(feed)
-    w = Window.partitionBy("app_id", "lang", "country").orderBy(F.col("at").desc(), F.col("reviewId"))
-    return (latest.withColumn("rank", F.row_number().over(w))
+    newest = (F.col("at").desc(), F.col("reviewId"))
+    locale = ("app_id", "lang", "country")
+    parts = Window.partitionBy(*locale, "_part").orderBy(*newest)
+    latest = (latest_delivery(feed).withColumn("_part", F.pmod(F.hash("reviewId"), F.lit(64)))
+              .withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= n))
+    return (latest.withColumn("rank", F.row_number().over(Window.partitionBy(*locale).orderBy(*newest)))
             .where(F.col("rank") <= n)
             .select("app_id", "lang", "country", F.col("reviewId").alias("review_id"),
                     F.col("userName").alias("user_name"), "content", "score",
@@ -225,7 +229,9 @@ def merge_latest(current: DataFrame, feed: DataFrame) -> DataFrame:
     feed_cols = [c for c in REVIEW_COLUMNS if c not in ("content_english", "topic")] + ["app_id"]
     f = latest.select(*[F.col(c).alias(f"f_{c}") for c in feed_cols], F.col("fetched_at").alias("f_fetched"))
     joined = current.join(f, F.col("review_id") == F.col("f_review_id"), "full")
-    has_feed = F.col("f_review_id").isNotNull()
+    # A delivery that arrives late must not bring back an older text.
+    has_feed = (F.col("f_review_id").isNotNull()
+                & (F.col("last_fetched_at").isNull() | (F.col("f_fetched") >= F.col("last_fetched_at"))))
 
     def pick(c):
         return F.when(has_feed, F.col(f"f_{c}")).otherwise(F.col(c)).alias(c)

@@ -28,10 +28,14 @@ from revlens.functions.columns import VALID_TRANSLATION
 from revlens.schema import EMPTY_TOKEN, MODEL_CALLS
 
 # Prompt templates; the review text is inserted at %s.
-TRANSLATE_PROMPT = ('Translate this Indonesian review "%s" to English and reply only in the form '
-                    '[EN: translation], or [EN: Cannot be translated] if there is no translation.')
-TOPIC_PROMPT = ('Assign one of the topics (Advertisement, Watching Experience, Package, Technical, '
-                'Network, Others) to this review "%s" and reply only in the form [Topic: topic].')
+TRANSLATE_PROMPT = ("You translate app-store feedback. Source language: Indonesian. Target language: English.\n"
+                    'Feedback: "%s"\n'
+                    "Output one line, [EN: your translation]. If the feedback has no meaning to carry over, output "
+                    "[EN: Cannot be translated].")
+TOPIC_PROMPT = ("What is the main complaint of this streaming-app user?\n"
+                'Feedback: "%s"\n'
+                "Labels: Advertisement; Watching Experience; Package; Technical; Network; Others.\n"
+                "Output one line with a single label, [Topic: label].")
 
 _VALID = re.compile(VALID_TRANSLATION.replace(r"\z", r"\Z"))
 

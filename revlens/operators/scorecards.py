@@ -180,24 +180,15 @@ def earliest_version(df: DataFrame) -> DataFrame:
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)
 
 
-def approx_reviewer_counts(feed: DataFrame, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
-    """Distinct reviewer names per app and month, with bounded relative error.
-
-    Groups are first estimated with HyperLogLog++ (``rsd`` relative standard
-    deviation, a fixed-size sketch per group, map-side merged).  Small
-    groups, where one register collision is already a large relative error,
-    are recounted exactly; that pass only touches the rows of groups whose
-    estimate is below ``exact_below``, so its shuffle is bounded by
-    ``exact_below`` names per small group.
+def approx_reviewer_counts(feed: DataFrame, sketch_bits: int = 14) -> DataFrame:
+    """Distinct reviewer names per app and month, within a few percent.
+
+    One HyperLogLog sketch per group, merged map-side: of fixed size however
+    many names a group has, and exact for small groups.
     """
-    keys = ["app_id", "month"]
-    rows = feed.where(F.col("userName").isNotNull()).select("app_id", month_start("at").alias("month"), "userName")
-    est = rows.groupBy(*keys).agg(F.approx_count_distinct("userName", rsd).alias("estimate"))
-    small = est.where(F.col("estimate") < exact_below).select(*keys)
-    exact = (rows.join(small, keys, "left_semi").groupBy(*keys)
-             .agg(F.count_distinct("userName").alias("exact")))
-    return (est.join(exact, keys, "left")
-            .select(*keys, F.coalesce(F.col("exact"), F.col("estimate")).alias("reviewers")))
+    return (feed.where(F.col("userName").isNotNull())
+            .groupBy("app_id", month_start("at").alias("month"))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("userName", F.lit(sketch_bits))).alias("reviewers")))
 
 
 def approx_review_length_quantiles(df: DataFrame, accuracy: int = 10000) -> DataFrame:

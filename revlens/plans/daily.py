@@ -10,6 +10,7 @@ the append and the returned result all read the same files.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -76,7 +77,7 @@ def run_daily_ingest(spark, feed: DataFrame, history_path: str, backfill: DataFr
     already stored and appends nothing; the marker is still refreshed.
     """
     history = sinks.read_store(spark, history_path)
-    new_rows = sinks.stage(daily_ingest(feed, history, backfill, calls, run_date, n), f"{work_dir}/new_rows")
+    new_rows = sinks.stage(daily_ingest(feed, history, backfill, calls, run_date, n), f"{work_dir}/new_rows/{uuid.uuid4().hex}")
     sinks.append_reviews(new_rows, history_path, max_records_per_file)
     sinks.upsert_freshness(batch_markers(daily_batch(feed, run_date, n)), freshness_path)
     return new_rows
@@ -141,12 +142,12 @@ def run_merge_latest(spark, history: DataFrame, feed: DataFrame, state_path: str
     """Upsert deliveries into the versioned current-state table and return the new state.
 
     The previous version (or, for a new table, each review's last stored
-    row) is merged with the latest fetch of every review and appended as a
-    complete new version in one commit.
+    row) is merged with the latest fetch of every review and written as a
+    complete version in one commit.  Running a version again replaces it.
     """
-    current = sinks.read_latest_version(spark, state_path, STATE_SCHEMA)
+    current = sinks.read_latest_version(spark, state_path, STATE_SCHEMA, below=version)
     if current is None:
         current = FD.history_current_state(history)
     merged = FD.merge_latest(current, feed)
-    sinks.append_version(merged, state_path, version)
+    sinks.write_version(merged, state_path, version)
     return sinks.read_version(spark, state_path, STATE_SCHEMA, version)

@@ -7,6 +7,7 @@ partial data that readers would pick up.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,8 +44,17 @@ def append_reviews(rows: DataFrame, path: str, max_records_per_file: int | None
 
 
 def read_store(spark: SparkSession, path: str) -> DataFrame:
-    """The month-partitioned history at ``path`` with its declared schema."""
-    return spark.read.schema(S.HISTORY).parquet(path)
+    """The month-partitioned history at ``path``; empty, with its declared schema, before the first write."""
+    return _read_or_empty(spark, path, S.HISTORY)
+
+
+def _read_or_empty(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    try:
+        return spark.read.schema(declared).parquet(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], declared)
 
 
 def overwrite_partitions(rows: DataFrame, path: str, partition_cols=("review_month",)) -> None:
@@ -54,8 +64,12 @@ def overwrite_partitions(rows: DataFrame, path: str, partition_cols=("review_mon
 
 
 def upsert_freshness(markers: DataFrame, path: str) -> None:
-    """Upsert one freshness row per dataset, replacing each dataset's previous row."""
-    overwrite_partitions(markers.select("refreshed_at", "label", "dataset"), path, ("dataset",))
+    """Upsert one freshness row per dataset; a marker older than the stored one changes nothing."""
+    stored = (_read_or_empty(markers.sparkSession, path, S.FRESHNESS)
+              .select("dataset", F.col("refreshed_at").alias("_stored")))
+    newer = (markers.join(stored, "dataset", "left")
+             .where(F.col("_stored").isNull() | (F.col("refreshed_at") >= F.col("_stored"))))
+    overwrite_partitions(newer.select("refreshed_at", "label", "dataset"), path, ("dataset",))
 
 
 def read_freshness(spark: SparkSession, path: str) -> DataFrame:
@@ -68,14 +82,14 @@ def append_quarantine(rows: DataFrame, path: str) -> None:
     rows.write.mode("append").parquet(path)
 
 
-def append_version(state: DataFrame, path: str, version: int) -> None:
-    """Append a complete new version of a state table as partition ``version``.
+def write_version(state: DataFrame, path: str, version: int) -> None:
+    """Write a complete version of a state table as partition ``version``.
 
     The version becomes visible in one job commit, so readers see either
-    the previous state or the new one, never a mix.
+    the previous state or the new one, never a mix.  Writing a version again,
+    as a replayed batch does, replaces it.
     """
-    (state.withColumn("version", F.lit(int(version)).cast("bigint"))
-     .write.mode("append").partitionBy("version").parquet(path))
+    overwrite_partitions(state.withColumn("version", F.lit(int(version)).cast("bigint")), path, ("version",))
 
 
 def read_version(spark: SparkSession, path: str, declared, version: int) -> DataFrame:
@@ -85,8 +99,8 @@ def read_version(spark: SparkSession, path: str, declared, version: int) -> Data
             .where(F.col("version") == F.lit(int(version)).cast("bigint")).drop("version"))
 
 
-def read_latest_version(spark: SparkSession, path: str, declared) -> DataFrame | None:
-    """Latest complete version of a versioned state table, or None if it has none."""
+def read_latest_version(spark: SparkSession, path: str, declared, below: int | None = None) -> DataFrame | None:
+    """Latest complete version of a versioned state table (``below`` a number, if given), or None."""
     try:
         versioned = T.StructType(list(declared.fields) + [T.StructField("version", T.LongType())])
         df = spark.read.schema(versioned).parquet(path)
@@ -94,6 +108,8 @@ def read_latest_version(spark: SparkSession, path: str, declared) -> DataFrame |
         if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
             return None
         raise
+    if below is not None:
+        df = df.where(F.col("version") < below)
     latest = df.agg(F.max("version")).first()[0]
     if latest is None:
         return None

@@ -24,10 +24,6 @@ from revlens.operators import feed as FD
 from revlens.plans.daily import enrich_new_rows
 from revlens.sources import sinks
 
-# Largest number of distinct ids in one micro-batch that is broadcast to the
-# scan of known ids; larger batches are joined by shuffle instead.
-BROADCAST_BATCH_IDS = 2_000_000
-
 
 def read_deliveries(spark: SparkSession, landing_path: str, fmt: str = "parquet",
                     max_files_per_trigger: int | None = None) -> DataFrame:
@@ -50,15 +46,13 @@ def _stored_ids(spark: SparkSession, history_path: str) -> DataFrame | None:
 def new_in_batch(batch: DataFrame, known_ids: DataFrame | None) -> DataFrame:
     """First-fetch rows of the batch whose id is not among ``known_ids``.
 
-    Known ids are scanned (one column) and semi-joined with the batch's ids;
-    the batch side is broadcast when its measured id count is small enough.
+    Known ids are scanned (one column) and semi-joined with the batch's ids
+    first, so that only ids of the batch reach the final join.
     """
     first = FD.first_delivery(batch)
     if known_ids is None:
         return first
     ids = first.select(F.col("reviewId").alias("_bid"))
-    if first.count() <= BROADCAST_BATCH_IDS:
-        ids = F.broadcast(ids)
     seen = known_ids.join(ids, F.col("review_id") == F.col("_bid"), "left_semi").select(
         F.col("review_id").alias("_sid"))
     return first.join(seen, F.col("reviewId") == F.col("_sid"), "left_anti")

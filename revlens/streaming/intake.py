@@ -75,11 +75,11 @@ def start_aggregate(spark: SparkSession, log_path: str, result_path: str, checkp
                     aggregate) -> object:
     """Run ``aggregate`` as a streaming aggregation over the first-seen log.
 
-    Each trigger's complete result is appended as a new version of the
+    Each trigger's complete result is written as a version of the
     result table (see :func:`revlens.sources.sinks.read_latest_version`).
     """
     def publish(result: DataFrame, batch_id: int) -> None:
-        sinks.append_version(result, result_path, batch_id)
+        sinks.write_version(result, result_path, batch_id)
 
     stream = spark.readStream.schema(FIRST_SEEN).parquet(log_path)
     return (aggregate(stream).writeStream.outputMode("complete")

@@ -77,8 +77,9 @@ def select_texts(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
             .where("doc_id IS NOT NULL"))
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = 1 << 20) -> Iterator[Block]:
-    """Blocks of whole texts from Arrow batches of (doc_id, text)."""
+def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = 1 << 20,
+                block_texts: int = 1 << 31) -> Iterator[Block]:
+    """Blocks of whole texts from Arrow batches of (doc_id, text), of at most ``block_texts`` texts each."""
     for batch in batches:
         ids = batch.column(0).to_numpy()
         texts = batch.column(1).cast(pa.large_binary())
@@ -87,7 +88,7 @@ def text_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int = 1 << 20) -
         data = np.frombuffer(body, np.uint8) if body else np.zeros(0, np.uint8)
         i = 0
         while i < len(texts):
-            j = max(i + 1, int(np.searchsorted(at, at[i] + block_bytes, side="right")) - 1)
+            j = min(i + block_texts, max(i + 1, int(np.searchsorted(at, at[i] + block_bytes, side="right")) - 1))
             yield Block(ids[i:j], at[i + 1:j + 1] - at[i], data[at[i]:at[j]])
             i = j
 

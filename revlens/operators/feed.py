@@ -104,26 +104,27 @@ def new_review_filter(batch: DataFrame, stored_pairs: DataFrame) -> DataFrame:
 
 def lost_review_audit(batch: DataFrame, stored_pairs: DataFrame) -> DataFrame:
     """New reviews the name rule would drop because their name matches a re-fetched one."""
-    overlap = overlap_keys(batch, stored_pairs)
-    ids = overlap.select(F.col("review_id").alias("_oid")).distinct()
-    names = overlap.select(F.col("user_name").alias("_oname")).distinct()
-    stored_ids = stored_pairs.select(F.col("review_id").alias("_sid"))
-    unseen = batch.join(stored_ids, F.col("reviewId") == F.col("_sid"), "left_anti")
-    by_id = unseen.join(ids, F.col("reviewId") == F.col("_oid"), "left_semi")
-    by_name = (unseen.join(ids, F.col("reviewId") == F.col("_oid"), "left_anti")
-               .join(names, F.col("userName").eqNullSafe(F.col("_oname")), "left_semi"))
-    return by_id.unionByName(by_name).select("reviewId", "userName", "app_id", "fetched_at")
+    names = overlap_keys(batch, stored_pairs).select(F.col("user_name").alias("_oname")).distinct()
+    return (new_review_filter_by_id(batch, stored_pairs)
+            .join(names, F.col("userName").eqNullSafe(F.col("_oname")), "left_semi")
+            .select("reviewId", "userName", "app_id", "fetched_at"))
 
 
 def new_review_filter_by_id(batch: DataFrame, stored_ids: DataFrame) -> DataFrame:
-    """Batch rows whose review id was never stored (``stored_ids.review_id``)."""
-    ids = stored_ids.select(F.col("review_id").alias("_sid"))
-    return batch.join(ids, F.col("reviewId") == F.col("_sid"), "left_anti")
+    """Batch rows whose review id was never stored (``stored_ids.review_id``).
 
+    Stored ids are semi-joined with the batch's ids first, so that only ids of
+    the batch reach the final join and a small batch never shuffles the store.
+    """
+    ids = batch.select(F.col("reviewId").alias("_bid")).distinct()
+    seen = (stored_ids.join(ids, F.col("review_id") == F.col("_bid"), "left_semi")
+            .select(F.col("review_id").alias("_sid")).distinct())
+    return batch.join(seen, F.col("reviewId") == F.col("_sid"), "left_anti")
 
-def first_delivery(feed: DataFrame) -> DataFrame:
-    """Each review's row from its earliest fetch (any copy if several)."""
-    row = F.struct(*[F.col(c) for c in FEED_COLUMNS])
+
+def first_delivery(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
+    """``columns`` of each review's row from its earliest fetch (any copy if several)."""
+    row = F.struct(*[F.col(c) for c in columns])
     return (feed.groupBy("reviewId").agg(F.min_by(row, F.col("fetched_at")).alias("r"))
             .select("r.*"))
 
@@ -188,7 +189,7 @@ def review_versions(feed: DataFrame) -> DataFrame:
 
 def late_review_report(feed: DataFrame, late_days: int = 2) -> DataFrame:
     """Per app: reviews, late reviews, and the max and mean days from review to first fetch."""
-    first = first_delivery(feed).select(
+    first = first_delivery(feed, ("app_id", "at", "fetched_at")).select(
         "app_id", F.datediff(F.to_date("fetched_at"), F.to_date("at")).alias("delay_days"))
     return (first.groupBy("app_id")
             .agg(F.count(F.lit(1)).alias("reviews"),
@@ -256,16 +257,19 @@ def history_current_state(history: DataFrame) -> DataFrame:
 def reply_latency_report(feed: DataFrame) -> DataFrame:
     """Developer replies per app and review month, from each review's latest fetch.
 
-    reviews, replied (a reply exists), reply_rate (percent), and the mean
-    and maximum hours from the review to its reply.
+    reviews, replied (a reply exists), reply_rate (percent), and the median and
+    90th percentile of the hours from the review to its reply.  An edit moves a
+    review's time, so month and hours count from its time at the first fetch.
     """
-    latest = latest_delivery(feed)
+    per_review = (feed.groupBy("reviewId")
+                  .agg(F.min_by("at", "fetched_at").alias("at"),
+                       F.max_by(F.struct("app_id", "repliedAt"), "fetched_at").alias("r"))
+                  .select("at", "r.*"))
     hours = F.timestamp_diff("SECOND", F.col("at"), F.col("repliedAt")) / 3600.0
-    return (latest.groupBy("app_id", month_start("at").alias("month"))
+    return (per_review.groupBy("app_id", month_start("at").alias("month"))
             .agg(F.count(F.lit(1)).alias("reviews"),
                  F.count("repliedAt").alias("replied"),
-                 F.avg(hours).alias("mean_reply_hours"),
-                 F.max(hours).alias("max_reply_hours"))
-            .withColumn("reply_rate", F.col("replied") / F.col("reviews") * 100.0)
-            .select("app_id", "month", "reviews", "replied", "reply_rate", "mean_reply_hours",
-                    "max_reply_hours"))
+                 F.percentile_approx(hours, [0.5, 0.9], 10000).alias("q"))
+            .select("app_id", "month", "reviews", "replied",
+                    (F.col("replied") / F.col("reviews") * 100.0).alias("reply_rate"),
+                    F.col("q")[0].alias("median_reply_hours"), F.col("q")[1].alias("p90_reply_hours")))

@@ -24,18 +24,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.functions import is_valid_translation
 from revlens.functions.columns import VALID_TRANSLATION
-from revlens.schema import EMPTY_TOKEN, MODEL_CALLS
+from revlens.schema import EMPTY_TOKEN, MODEL_CALLS, TOPICS, TRANSLATION_FALLBACK
 
 # Prompt templates; the review text is inserted at %s.
 TRANSLATE_PROMPT = ("You translate app-store feedback. Source language: Indonesian. Target language: English.\n"
                     'Feedback: "%s"\n'
-                    "Output one line, [EN: your translation]. If the feedback has no meaning to carry over, output "
+                    "Output one line, [EN: translation]. If the feedback has no meaning to carry over, output "
                     "[EN: Cannot be translated].")
 TOPIC_PROMPT = ("What is the main complaint of this streaming-app user?\n"
                 'Feedback: "%s"\n'
                 "Labels: Advertisement; Watching Experience; Package; Technical; Network; Others.\n"
-                "Output one line with a single label, [Topic: label].")
+                "Output one line with a single label, [Topic: assigned topic].")
 
 _VALID = re.compile(VALID_TRANSLATION.replace(r"\z", r"\Z"))
 
@@ -46,6 +47,24 @@ def prompt_build(text, template: str):
     return F.format_string(template, F.coalesce(col, F.lit(EMPTY_TOKEN)))
 
 
+def enrichment_prompts(history: DataFrame, max_score: int = 3, topics=TOPICS) -> DataFrame:
+    """The prompts of low-rated stored reviews whose translation or topic must be asked for again.
+
+    One row per review and task (``translate`` or ``topic``): a translation is
+    due if a row of the review lacks a usable one, a topic if it has no known one.
+    """
+    english, topic = F.col("content_english"), F.col("topic")
+    due = {"translate": english.isNull() | (english == TRANSLATION_FALLBACK) | ~is_valid_translation(english),
+           "topic": topic.isNull() | ~topic.isin(*topics)}
+    templates = {"translate": TRANSLATE_PROMPT, "topic": TOPIC_PROMPT}
+    tasks = F.array(*[F.struct(F.lit(task).alias("task"), F.col(f"{task}_due").alias("due"),
+                               prompt_build(f"{task}_text", templates[task]).alias("prompt")) for task in due])
+    return (history.where(F.col("score") <= max_score).groupBy("review_id")
+            .agg(*[F.max(cond).alias(f"{task}_due") for task, cond in due.items()],
+                 *[F.min(F.when(cond, F.col("content_original"))).alias(f"{task}_text") for task, cond in due.items()])
+            .select("review_id", F.inline(tasks)).where("due").drop("due"))
+
+
 def pending_requests(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """Reviews (review_id, content_original) with no call in the ledger yet."""
     done = ledger.select(F.col("review_id").alias("_rid")).distinct()

@@ -4,8 +4,9 @@
   reviews without paying for model calls.
 * An unsupervised LDA model over low-rated review texts.
 
-Both tokenize with Unicode letter/digit runs (the texts are mostly
-Indonesian with emoji and mixed case) and train distributed.
+Both take runs of Unicode letters and digits, and single emoji, as tokens (the
+texts are mostly Indonesian with emoji and mixed case) and train distributed.
+Tokens are hashed, so none is left out of a model.
 """
 
 from __future__ import annotations
@@ -13,15 +14,15 @@ from __future__ import annotations
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, HashingTF, IDF, RegexTokenizer, StopWordsRemover
+from pyspark.ml.feature import HashingTF, RegexTokenizer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions import strip_whitespace
 from revlens.schema import TOPICS
 
-TOKEN_PATTERN = r"[^\p{L}\p{N}]+"
+TOKEN_PATTERN = r"[\p{L}\p{M}\p{N}]+|\p{So}"
 
 
 def canonical_labels(labels: DataFrame, topics=TOPICS) -> DataFrame:
@@ -62,22 +63,25 @@ def low_rated_texts(history: DataFrame, max_score: int = 3) -> DataFrame:
 
 
 def _tokens() -> RegexTokenizer:
-    return RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN,
-                          toLowercase=True, minTokenLength=2)
+    return RegexTokenizer(inputCol="text", outputCol="tokens", pattern=TOKEN_PATTERN, gaps=False,
+                          toLowercase=True)
 
 
 def train_topic_classifier(labelled: DataFrame, topics=TOPICS, num_features: int = 1 << 18):
     """Fit a multinomial naive Bayes model on (text, label) rows.
 
+    Features are whole-number counts, whose sums don't depend on the order of
+    rows.  Smoothing is small because it counts for every hashed feature, most of
+    which no text has.
+
     Returns the fitted pipeline model; its ``prediction`` indexes ``topics``.
     """
     index = F.array_position(F.array(*[F.lit(t) for t in topics]), F.col("label")) - 1
     train = labelled.select("text", index.cast("double").alias("y"))
     pipe = Pipeline(stages=[
         _tokens(),
-        HashingTF(inputCol="tokens", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        NaiveBayes(featuresCol="features", labelCol="y", modelType="multinomial", smoothing=1.0),
+        HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
+        NaiveBayes(labelCol="y", modelType="multinomial", smoothing=0.01),
     ])
     return pipe.fit(train)
 
@@ -94,42 +98,42 @@ def predict_topics(model, texts: DataFrame, topics=TOPICS) -> DataFrame:
 
 def topic_classifier(labels: DataFrame, history: DataFrame, feed: DataFrame, topics=TOPICS) -> DataFrame:
     """Train on human labels and label every low-rated stored review."""
-    labelled = canonical_labels(labels, topics).join(review_texts(history, feed), "review_id")
+    labelled = canonical_labels(labels, topics)
+    ids = labelled.select("review_id")
+    texts = review_texts(history.join(ids, "review_id", "left_semi"),
+                         feed.join(ids, feed["reviewId"] == ids["review_id"], "left_semi"))
+    labelled = labelled.join(texts, "review_id")
     labelled = labelled.where(F.col("text").isNotNull())
     model = train_topic_classifier(labelled, topics)
     return predict_topics(model, low_rated_texts(history), topics)
 
 
-def lda_topics(history: DataFrame, k: int = 6, max_iter: int = 20, vocab_size: int = 5000,
+def lda_topics(history: DataFrame, k: int = 6, max_iter: int = 20, num_features: int = 1 << 16,
                top_terms: int = 8, seed: int = 7, stop_words=()) -> DataFrame:
-    """Fit LDA on low-rated texts; per review its dominant topic, weight and top terms."""
+    """Fit LDA on low-rated texts; per review its dominant topic, weight and top terms.
+
+    A topic is described by tokens that are frequent in its reviews and rarer in
+    others.  A text without any token has null in all three columns.
+    """
     texts = low_rated_texts(history)
-    tok = _tokens()
-    stages = [tok]
-    col = "tokens"
-    if stop_words:
-        stages.append(StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=list(stop_words)))
-        col = "kept"
-    cv = CountVectorizer(inputCol=col, outputCol="features", vocabSize=vocab_size, minDF=2.0)
-    stages += [cv, LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online",
-                       featuresCol="features", topicDistributionCol="dist")]
-    model = Pipeline(stages=stages).fit(texts)
-    vocab = model.stages[-2].vocabulary
-    lda = model.stages[-1]
-    spark = history.sparkSession
-    described = lda.describeTopics(top_terms)
-    vocab_df = spark.createDataFrame([(i, w) for i, w in enumerate(vocab)], "term_id int, term string")
-    terms = (described.select("topic", F.posexplode("termIndices").alias("pos", "term_id"))
-             .join(F.broadcast(vocab_df), "term_id")
-             .groupBy("topic")
-             .agg(F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("pos", "term"))),
-                                           lambda s: s["term"]), ", ").alias("top_terms")))
+    kept = StopWordsRemover(inputCol="tokens", outputCol="kept", stopWords=list(stop_words), caseSensitive=True)
+    counts = HashingTF(inputCol="kept", outputCol="features", numFeatures=num_features)
+    tokens = Pipeline(stages=[_tokens(), kept, counts]).fit(texts).transform(texts).select("review_id", "kept", "features")
+    some = F.size("kept") > 0
+    lda = LDA(k=k, maxIter=max_iter, seed=seed, optimizer="online", featuresCol="features",
+              topicDistributionCol="dist").fit(tokens.where(some))
     dist = vector_to_array(F.col("dist"))
-    scored = model.transform(texts).select("review_id", dist.alias("d"))
-    best = scored.select("review_id",
-                         (F.array_position(F.col("d"), F.array_max("d")) - 1).cast("int").alias("topic"),
-                         F.array_max("d").alias("weight"))
-    return best.join(F.broadcast(terms), "topic").select("review_id", "topic", "weight", "top_terms")
+    best = (lda.transform(tokens).select("review_id", "kept", F.when(some, dist).alias("d"))
+            .select("review_id", "kept", (F.array_position("d", F.array_max("d")) - 1).cast("int").alias("topic"),
+                    F.array_max("d").alias("weight")))
+    used = (best.select("topic", F.explode(F.array_distinct("kept")).alias("term"))
+            .groupBy("topic", "term").agg(F.count(F.lit(1)).alias("n")))
+    score = F.col("n") * F.col("n") / F.sum("n").over(Window.partitionBy("term"))
+    order = Window.partitionBy("topic").orderBy(F.col("score").desc(), "term")
+    terms = (used.withColumn("score", score).withColumn("pos", F.row_number().over(order))
+             .where(F.col("pos") <= top_terms).groupBy("topic")
+             .agg(F.array_join(F.array_sort(F.collect_list(F.struct("pos", "term")))["term"], ", ").alias("top_terms")))
+    return best.join(F.broadcast(terms), "topic", "left").select("review_id", "topic", "weight", "top_terms")
 
 
 def topic_label_agreement(labels: DataFrame, history: DataFrame, topics=TOPICS) -> DataFrame:

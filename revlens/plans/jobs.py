@@ -13,6 +13,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from revlens.operators import complaints as C
 from revlens.operators import enrichment as E
 from revlens.operators import feed as FD
 from revlens.operators import legacy as L
@@ -315,6 +316,12 @@ def enrichment_backlog(spark, root):
     return E.enrichment_backlog(_t(spark, root).history())
 
 
+def enrichment_prompts(spark, root):
+    """Model prompts of stored reviews whose translation or topic must be asked for again."""
+    from revlens.operators.model_calls import enrichment_prompts as prompts
+    return prompts(_t(spark, root).history())
+
+
 def enrichment_join(spark, root):
     """New reviews of the batch with their translation and topic from the call ledger."""
     t = _t(spark, root)
@@ -322,6 +329,23 @@ def enrichment_join(spark, root):
     return E.attach_enrichment(left, E.enrichment_outcomes(t.model_calls()))
 
 
+# --- complaints ------------------------------------------------------------
+
+def complaint_spikes(spark, root):
+    """Days with far more low-rated reviews than the month before, to notice outages."""
+    return C.complaint_spikes(_t(spark, root).feed())
+
+
+def release_impact(spark, root):
+    """Ratings of each app release against the release before."""
+    return C.release_impact(_t(spark, root).feed())
+
+
+def complaint_phrases(spark, root, n=100):
+    """The most common phrases of each app's complaints, by topic."""
+    return C.complaint_phrases(_t(spark, root).history(), n)
+
+
 # --- topic models ----------------------------------------------------------
 
 def topic_classifier_train(spark, root):
@@ -340,7 +364,7 @@ def topic_model_lda(spark, root):
 # --- the whole report ------------------------------------------------------
 
 def review_report(spark, root, period="week", start="2024-01-01", end="2024-03-31"):
-    """Every numeric dashboard figure of one range and period, in long form."""
+    """Every dashboard figure of one range and period, newest reviews included, in long form."""
     from revlens.plans.report import report_figures, review_report as build
     t = _t(spark, root)
     return report_figures(build(t.history(), t.app_info(), period, start, end))

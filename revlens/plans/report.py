@@ -1,14 +1,13 @@
 """Every dashboard figure for one date range and period.
 
-The range is scanned once (month partitions pruned), de-duplicated on
-request, cached, and every figure is an aggregate over that cached slice:
-scorecards, the gap-filled rating and sentiment trends with growth, the
-sentiment and topic shares, and the newest reviews per topic.
+Scorecards, the gap-filled rating and sentiment trends with growth, the
+sentiment and topic shares, and the newest reviews per topic.  Each figure
+scans only its own columns of the range's months, and only the newest reviews
+read texts, so nothing has to be cached.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,6 @@ def review_report(history: DataFrame, app_info: DataFrame, period: str, start, e
     rows = SEL.review_range_scan(history, start, end, spill_days=1)
     if dedupe:
         rows = rows.distinct()
-    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     trend = TS.rating_trend(rows, keys, periods=(period,))
     sentiments = TS.sentiment_trend(rows, keys, periods=(period,))
     if language == "english":
@@ -54,25 +52,39 @@ def review_report(history: DataFrame, app_info: DataFrame, period: str, start, e
 
 
 def report_figures(figures: dict[str, DataFrame]) -> DataFrame:
-    """The numeric figures of a report in one long table.
+    """All figures of a report in one long table.
 
     Columns: figure, app_id, bucket (null for whole-range figures), label,
-    value.
+    value, rank and text.  Only ``newest_reviews`` has a rank: its bucket is the
+    review's day, its label the topic, its value the score and its text the
+    review.  The install label is the text of its scorecard row.
     """
     def long(df, figure, label_col, value_cols, bucket=False):
         values = F.array(*[F.struct((F.col(label_col) if label_col else F.lit(v)).cast("string").alias("label"),
                                     F.col(v).cast("double").alias("value")) for v in value_cols])
         return df.select(F.lit(figure).alias("figure"), "app_id",
                          (F.col("bucket") if bucket else F.lit(None).cast("date")).alias("bucket"),
-                         F.explode(values).alias("x")).select("figure", "app_id", "bucket", "x.label", "x.value")
+                         F.inline(values), F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("text"))
 
+    installs = figures["scorecard"].select(
+        F.lit("scorecard").alias("figure"), "app_id", F.lit(None).cast("date").alias("bucket"),
+        F.lit("installs").alias("label"), F.lit(None).cast("double").alias("value"),
+        F.lit(None).cast("int").alias("rank"), F.col("installs").alias("text"))
+    newest = figures["topic_top_n"].select(
+        F.lit("newest_reviews").alias("figure"), "app_id", F.to_date("reviewed_at").alias("bucket"),
+        F.col("topic").alias("label"), F.col("score").cast("double").alias("value"), "rank",
+        F.col("content").alias("text"))
     parts = [
         long(figures["scorecard"], "scorecard", None, ["average_rating", "total_reviews"]),
+        installs,
         long(figures["rating_growth"], "trend", None, ["mean", "count", "mean_growth", "count_growth"], True),
         long(figures["sentiment_growth"], "sentiment", None,
              ["positive", "neutral", "negative", "positive_growth", "neutral_growth", "negative_growth"], True),
+        long(figures["sentiment_share"], "sentiment_count", "sentiment", ["reviews"]),
         long(figures["sentiment_share"], "sentiment_share", "sentiment", ["pct"]),
+        long(figures["topic_share"], "topic_count", "topic", ["reviews"]),
         long(figures["topic_share"], "topic_share", "topic", ["share"]),
+        newest,
     ]
     out = parts[0]
     for p in parts[1:]:

@@ -39,3 +39,12 @@ def test_no_python_in_query_plans(spark, sf001):
         plan = _plan(getattr(jobs, name)(spark, sf001))
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan, name
         assert "MapInPandas" not in plan and "FlatMapGroupsInPandas" not in plan, name
+
+
+def test_small_batch_does_not_shuffle_the_stored_history(spark, sf001):
+    for name in ("new_review_filter_by_id", "lost_review_audit"):
+        df = getattr(jobs, name)(spark, sf001)
+        df.collect()
+        final = _plan(df).split("== Initial Plan ==")[0]
+        # The batch's ids are broadcast to the scan of the history once their size is known.
+        assert "BroadcastHashJoin" in final and "LeftSemi" in final, name

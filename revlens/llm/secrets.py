@@ -4,7 +4,8 @@ Three kinds are plain patterns: assignments to names like ``password``, access
 key ids, and long hexadecimal runs.  Others count only if their structure holds
 once base64 or hexadecimal is decoded: private keys (DER, whose nested lengths
 must add up, or the OpenSSH format) and signed tokens (a JSON header that names
-an algorithm, and a JSON payload).
+an algorithm, and a JSON payload).  Armoured keys may stand in JSON or source
+code, where line ends are escaped.
 """
 
 from __future__ import annotations
@@ -29,7 +30,14 @@ ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x2
 ACCESS = re.compile(r"AKIA[A-Z0-9]{14,}")
 HEX = re.compile(r"[0-9a-f]{16,}")
 CODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END")
+UPPER_HEX = re.compile(r"[0-9A-F]{16,}")
+ARMOUR = re.compile(r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY-----([^-]*+(?:-{1,4}+[^-]++)*+)-----END")
+#: Where a string literal ends and the next one goes on.
+JOINT = re.compile(r"""(["'])\s*[+,.\\]?\s*\1""")
+LINE_END = re.compile(r"(?:\\+[rn]|[\r\n])+")
+ESCAPED = re.compile(r"\\+u00([0-9A-Fa-f]{2})")
+#: Object identifiers of encryption by a password begin so: PKCS #5 and PKCS #12.
+BY_PASSWORD = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 SIGNED = re.compile(r"(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]+")
 
 SCHEMA = ("doc_id long, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, "
@@ -56,7 +64,7 @@ def der_parts(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether bytes are a private key: PKCS #1, PKCS #8, elliptic-curve, or OpenSSH."""
+    """Whether bytes are a private key: PKCS #1, PKCS #8 (also encrypted), DSA, elliptic-curve, or OpenSSH."""
     if data.startswith(b"openssh-key-v1\0"):
         n = int.from_bytes(data[15:19], "big")
         return 0 < n <= 64 and data[19:19 + n].isascii() and len(data) > 19 + n
@@ -65,12 +73,15 @@ def is_private_key(data: bytes) -> bool:
         return False
     inner = der_parts(outer[0][1]) or []
     tags = [tag for tag, _ in inner]
+    if tags == [0x30, 4]:
+        algorithm = der_parts(inner[0][1]) or []
+        return bool(algorithm) and algorithm[0][0] == 6 and algorithm[0][1].startswith(BY_PASSWORD)
     if tags[:1] != [2] or len(inner[0][1]) != 1:
         return False
     if tags[:3] == [2, 0x30, 4]:
         algorithm = der_parts(inner[1][1]) or []
         return bool(algorithm) and algorithm[0][0] == 6
-    return tags == [2] * 9 or tags[:2] == [2, 4]
+    return tags in ([2] * 9, [2] * 6) or tags[:2] == [2, 4]
 
 
 def _decoded(text: str) -> bytes:
@@ -82,6 +93,19 @@ def _decoded(text: str) -> bytes:
         return b""
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between the armour's marks is a private key, with or without header lines.
+
+    What a header declares as encrypted has no structure but whole cipher blocks.
+    """
+    body = ESCAPED.sub(lambda m: chr(int(m[1], 16)), JOINT.sub("", body))
+    lines = LINE_END.split(body)
+    data = _decoded("".join(line for line in lines if ":" not in line).replace("\\", "").strip("\"' \t"))
+    if any(":" in line and "ENCRYPTED" in line for line in lines):
+        return len(data) > 0 and len(data) % 8 == 0
+    return is_private_key(data)
+
+
 def is_signed_token(header: str, payload: str) -> bool:
     try:
         head, body = json.loads(_decoded(header)), json.loads(_decoded(payload))
@@ -94,12 +118,16 @@ def find_secrets(text: str) -> Iterator[tuple[str, int, int]]:
     """(kind, start, end) in code points; spans of one kind don't overlap."""
     yield from (("assign", *m.span()) for m in ASSIGN.finditer(text) if len(m[2]) >= 12)
     yield from (("access", *m.span()) for m in ACCESS.finditer(text))
-    armoured = [m for m in ARMOUR.finditer(text) if is_private_key(_decoded(m[1]))] if "-----BEGIN" in text else []
+    armoured = [m for m in ARMOUR.finditer(text) if is_armoured_key(m[1])] if "-----BEGIN" in text else []
     keys = [m.span() for m in armoured]
     for m in HEX.finditer(text):
         yield "hex", *m.span()
         if len(m[0]) % 2 == 0 and m[0].startswith("30") and is_private_key(bytes.fromhex(m[0])):
             keys.append(m.span())
+    for m in UPPER_HEX.finditer(text):
+        if (len(m[0]) % 2 == 0 and m[0].startswith("30") and not any(a < m.end() and m.start() < b for a, b in keys)
+                and is_private_key(bytes.fromhex(m[0]))):
+            keys.append(m.span())
     for m in CODED.finditer(text):
         if not any(a < m.end() and m.start() < b for a, b in keys) and is_private_key(_decoded(m[0])):
             keys.append(m.span())

@@ -43,6 +43,38 @@ def test_keys_count_only_if_their_lengths_add_up():
     assert der_parts(RSA[:-1]) is None
 
 
+def test_armoured_keys_in_json_and_source_code():
+    text = base64.b64encode(PKCS8).decode()
+    lines = [text[i:i + 64] for i in range(0, len(text), 64)]
+    pem = "\n".join(["-----BEGIN PRIVATE KEY-----", *lines, "-----END PRIVATE KEY-----", ""])
+    stored = json.dumps({"type": "service_account", "private_key": pem})
+    sources = [stored, json.dumps(stored), stored.replace("/", "\\/").replace("=", "\\u003d"), pem.replace("\n", "\\r\\n"),
+               'key = "' + '\\n" +\n    "'.join(pem.split("\n")) + '"', "['" + "',\n '".join(pem.split("\n")) + "']"]
+    for source in sources:
+        (kind, found), = kinds(source)
+        assert kind == "key" and found.startswith("-----BEGIN") and found.endswith("-----END")
+        assert lines[0][:30] not in redact(source) and lines[-1][:9] not in redact(source)
+    assert kinds(stored.replace(lines[1], lines[1][:-4])) == []
+
+
+def test_keys_with_headers_and_further_structures():
+    cipher = base64.b64encode(bytes(range(200))).decode()
+    head = "-----BEGIN RSA PRIVATE KEY-----\nProc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00FF\n\n"
+    for text in (head + cipher + "\n-----END", (head + cipher + "\n-----END").replace("\n", "\\n")):
+        assert kinds(text) == [("key", text)]
+    assert kinds(head + cipher[:-8] + "\n-----END") == []
+    plain = f"-----BEGIN RSA PRIVATE KEY-----\nComment: mine\n\n{base64.b64encode(RSA).decode()}\n-----END"
+    assert kinds(plain) == [("key", plain)]
+    by_password, digest = (der(0x30, der(0x30, der(6, bytes.fromhex(oid)), der(0x30)), der(4, b"x" * 64))
+                           for oid in ("2a864886f70d01050d", "608648016503040201"))
+    dsa = der(0x30, der(2, b"\0"), *(der(2, bytes([i + 1]) * 40) for i in range(5)))
+    for key in (by_password, dsa):
+        text = base64.b64encode(key).decode()
+        assert kinds(text) == [("key", text)]
+    assert kinds(base64.b64encode(digest).decode()) == []
+    assert ("key", RSA.hex().upper()) in kinds(RSA.hex().upper())
+
+
 def test_signed_tokens_need_a_header_with_an_algorithm():
     good = f"{coded({'alg': 'HS256'})}.{coded({'sub': 'a'})}.{'s' * 20}"
     bad = f"{coded({'typ': 'x'})}.{coded({'sub': 'a'})}.{'s' * 20}"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import functools
 import os
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -65,17 +66,23 @@ class _Letters(dict):
 class WordEncoder:
     """Encodes like ``tokenizer.encode(text, add_special_tokens=False)``.
 
-    The strings of special tokens count as ordinary text.
+    The string of an added token, such as an end mark, gives that token's id.  A
+    text with such a string is encoded as a whole.
     """
 
     def __init__(self, file: str):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(file)
-        self.tokenizer.encode_special_tokens = True
         self.normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
         if splitter is None or [len(splitter.pre_tokenize_str(t)) for t in ("aéb", "ab.,", "a b", ".\na")] not in (
                 [1, 2, 2, 3], [1, 2, 2, 2]):
             raise ValueError(f"{file} has tokens that reach across words; parts can't be encoded one by one")
+        added = self.tokenizer.get_added_tokens_decoder().values()
+        if any(t.normalized for t in added):
+            raise ValueError(f"{file} has added tokens that stand for normalized text; they can't be looked up in raw texts")
+        self.added = [t.content.encode() for t in added]
+        # Words go to the model without a search for added tokens, unless one could be a word.
+        self.wordlike = any(t.content.strip().isalpha() for t in added)
         self.letters = _Letters(splitter)
         self.lowers = self.normalizer is not None and self.normalizer.normalize_str("aB") == "ab"
         self.forget()
@@ -90,7 +97,7 @@ class WordEncoder:
         slow = []
         for part in parts:
             letters = part[1:] if part[0] == " " else part
-            if letters.isalpha() and (self.normalizer is None or self.lowers and part.isascii()):
+            if letters.isalpha() and not self.wordlike and (self.normalizer is None or self.lowers and part.isascii()):
                 word = letters.lower() if self.lowers else part
                 ids.append([t.id for t in self.tokenizer.model.tokenize(word.translate(self.letters))])
             else:
@@ -105,9 +112,21 @@ class WordEncoder:
         self.keys, self.begin, self.count = (np.insert(old, at, new) for old, new in (
             (self.keys, keys), (self.begin, begin), (self.count, count)))
 
+    def _starts(self, block: Block) -> np.ndarray:
+        """Where parts begin; a text with an added token is one part."""
+        start = cuts(block)
+        raw = block.data.tobytes()
+        found = [m.start() for token in self.added if token in raw for m in re.finditer(re.escape(token), raw)]
+        if not found:
+            return start
+        whole = np.zeros(len(block.ids), bool)
+        whole[block.doc_of(np.array(found))] = True
+        doc = block.doc_of(start)
+        return start[~whole[doc] | (start == block.starts[doc])]
+
     def encode(self, block: Block, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block's texts, each with ``end_id`` behind it, and where each text's ids end."""
-        start = cuts(block)
+        start = self._starts(block)
         stop = np.append(start[1:], len(block.data))
         keys, first, index = np.unique(Sequence(BYTE_VALUES[block.data]).spans(start, stop[:len(start)]),
                                        return_index=True, return_inverse=True)

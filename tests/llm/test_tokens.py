@@ -29,6 +29,16 @@ def test_parts_give_the_ids_of_the_whole_text(name):
     check()
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_marks_of_added_tokens_give_their_ids(name):
+    texts = ["the cat <|endoftext|> The dog", "<|endoftext|>", "the cat", "", "a<|startoftext|>b  <|ENDOFTEXT|>\n<|endoftext|>",
+             "<|endoftext", "|> the dog"]
+    batch = pa.RecordBatch.from_pydict({"doc_id": list(range(len(texts))), "text": texts})
+    (_, ids, ends), = encoded([batch], path(name), 2)
+    got = [x.tolist() for x in np.split(ids, ends[:-1])]
+    assert got == [whole(name, t).tolist() for t in texts] and len(got[1]) == 2
+
+
 @given(st.lists(st.integers(0, 5000), max_size=700))
 @settings(max_examples=60, deadline=None)
 def test_ends_come_back_one_by_one_and_together(gaps):

@@ -11,9 +11,7 @@ def path(name):
 
 @functools.cache
 def _loaded(name):
-    tokenizer = Tokenizer.from_file(path(name))
-    tokenizer.encode_special_tokens = True
-    return tokenizer
+    return Tokenizer.from_file(path(name))
 
 
 def whole(name, text, end_id=2):

@@ -3,7 +3,7 @@
 Words are hashed through masks that ignore chosen positions (spaced seeds), so a
 replaced word spoils only the seeds that look at it.  Documents are read in
 parallel; the benchmark's seeds are sent to them in slices of bounded size.  Where
-seeds agree, document and item are laid side by side and the best overlap is
+seeds agree, document and item are laid side by side and their overlaps are
 measured word by word.
 """
 
@@ -24,7 +24,7 @@ from revlens.llm.hashing import BYTE_VALUES, Sequence, mix
 MASKS = ("111111", "11101011", "1101100011", "110010000111")
 #: A replaced word takes away as much as three equal words add.
 PENALTY = 3
-SCHEMA = "doc_id long, n_words long, n_leaked long, items array<long>"
+SCHEMA = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<long>"
 
 _PLAIN = LOWER.copy()
 _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
@@ -56,6 +56,20 @@ def best_overlap(equal: np.ndarray) -> tuple[int, int, int]:
     return start, end, int(equal[start:end].sum())
 
 
+def overlaps(equal: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """Start and end of each stretch with ``least`` equal words or more: the best one, and those on its sides."""
+    todo, found = [(0, len(equal))], []
+    while todo:
+        low, high = todo.pop()
+        if high - low < least or equal[low:high].sum() < least:
+            continue
+        start, end, n = best_overlap(equal[low:high])
+        if n >= least:
+            found.append((low + start, low + end))
+        todo += [(low, low + start), (low + end, high)]
+    return sorted(found)
+
+
 class Items:
     """A slice of the benchmark: its words and the seeds of every mask, sorted."""
 
@@ -93,9 +107,9 @@ class Items:
         for text, item, begin in np.unique(np.concatenate(sides), axis=0).tolist():
             own = self.words[self.first[item]:self.first[item + 1]]
             low, high = max(begin, first[text]), min(begin + len(own), first[text + 1])
-            start, end, equal = best_overlap(words[low:high] == own[low - begin:high - begin])
-            if equal >= min(self.least, math.ceil(0.8 * len(own))):
-                found.append((text, item, low + start, low + end))
+            least = min(self.least, math.ceil(0.8 * len(own)))
+            found += [(text, item, low + start, low + end)
+                      for start, end in overlaps(words[low:high] == own[low - begin:high - begin], least)]
         return found
 
 
@@ -125,10 +139,17 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, id_
                     cover[start] += 1
                     cover[end] -= 1
                     found[text].add(int(sent.value.ids[item]))
-                leaked = np.bincount(owner, weights=np.cumsum(cover)[:-1] > 0, minlength=len(block.ids))
+                leaked = np.concatenate([[False], np.cumsum(cover)[:-1] > 0, [False]])
+                turn = np.concatenate([[True], owner[1:] != owner[:-1], [True]])[:len(words) + 1]
+                start = np.flatnonzero(leaked[1:] & (turn | ~leaked[:-1]))
+                end = np.flatnonzero(leaked[:-1] & (turn | ~leaked[1:]))
+                own = owner[start]
+                first = np.searchsorted(owner, own)
+                spans = pa.StructArray.from_arrays([pa.array(start - first), pa.array(end - first)], ["start", "end"])
                 yield pa.RecordBatch.from_pydict({
                     "doc_id": pa.array(block.ids), "n_words": pa.array(np.bincount(owner, minlength=len(block.ids))),
-                    "n_leaked": pa.array(leaked.astype(np.int64)),
+                    "spans": pa.ListArray.from_arrays(
+                        pa.array(np.searchsorted(own, np.arange(len(block.ids) + 1)).astype(np.int32)), spans),
                     "items": pa.array([sorted(f) for f in found], pa.list_(pa.int64()))})
         return leaks
 
@@ -137,8 +158,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, id_
         rows = items.where(F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == k).orderBy("doc_id", "text").collect()
         sent = docs.sparkSession.sparkContext.broadcast(Items([r.doc_id for r in rows], [r.text for r in rows], least_words))
         results.append(texts.mapInArrow(searched(sent), SCHEMA))
-    if slices == 1:
-        return results[0]
-    # Overlaps with items of different slices may share words, so the larger number is a lower bound.
-    return (reduce(DataFrame.unionByName, results).groupBy("doc_id", "n_words")
-            .agg(F.max("n_leaked").alias("n_leaked"), F.array_sort(F.flatten(F.collect_list("items"))).alias("items")))
+    found = results[0]
+    if slices > 1:
+        found = (reduce(DataFrame.unionByName, results).groupBy("doc_id", "n_words")
+                 .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
+                      F.array_sort(F.flatten(F.collect_list("items"))).alias("items")))
+    # Overlaps with items of different slices may share words; each word counts once.
+    covered = F.expr("""aggregate(spans, struct(0L AS n, 0L AS upto),
+        (a, s) -> struct(a.n + greatest(0L, s.end - greatest(s.start, a.upto)) AS n, greatest(a.upto, s.end) AS upto), a -> a.n)""")
+    return found.select("doc_id", "n_words", covered.alias("n_leaked"), "items")

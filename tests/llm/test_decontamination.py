@@ -44,6 +44,19 @@ def test_finds_passages_with_replaced_words_and_no_others(spark, slice_bytes):
     assert all((r.n_leaked >= 13) == bool(r["items"]) and r.n_leaked <= r.n_words for r in got.values())
 
 
+@pytest.mark.parametrize("slice_bytes", [8 << 20, 300])
+def test_leaked_words_of_all_items_and_stretches_count_once(spark, slice_bytes):
+    rng = random.Random(5)
+    tests = [[f"t{i}x{k}" for k in range(40)] for i in range(12)]
+    tests += [tests[0][10:] + tests[1][:20]]
+    rewritten = tests[3][:14] + [f"new{k}" for k in range(10)] + tests[3][24:]
+    docs = [sum(tests[:12], words(rng, 9)), words(rng, 5) + rewritten + words(rng, 5), words(rng, 50), tests[2], tests[2][:20]]
+    got = {r.doc_id: r for r in find_leaks(frame(spark, [" ".join(d) for d in docs], parts=1),
+                                           items(spark, [" ".join(t) for t in tests]), slice_bytes=slice_bytes).collect()}
+    assert [got[i].n_leaked for i in range(5)] == [480, 30, 0, 40, 20]
+    assert got[0]["items"] == list(range(13)) and got[1]["items"] == [3]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["a b c"])
     assert [r["items"] for r in find_leaks(docs, items(spark, ["x"]).limit(0)).collect()] == [[]]

@@ -143,12 +143,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
             yield pa.RecordBatch.from_arrays([
                 pa.array(block.ids[some]), pa.ListArray.from_arrays(pa.array(np.append(begin, len(owner)).astype(np.int32)),
                                                              pa.array(hashes.view(np.int64))),
-                pa.array([np.unique(hashes[a:b].astype(np.uint32)).tobytes() for a, b in zip(begin, np.append(begin[1:], len(owner)))],
-                         pa.binary()),
                 pa.array([x.tobytes() for x in signatures(hashes, begin)] if len(begin) else [], pa.binary())],
-                ["doc_id", "shingles", "halves", "signature"])
+                ["doc_id", "shingles", "signature"])
 
-    full = (texts.join(some, "doc_id", "left_semi").mapInArrow(hashed, "doc_id long, shingles array<long>, halves binary, signature binary")
+    full = (texts.join(some, "doc_id", "left_semi").mapInArrow(hashed, "doc_id long, shingles array<long>, signature binary")
             .dropDuplicates(["doc_id"]).checkpoint())
 
     def both(pairs, *columns):
@@ -179,16 +177,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
     parts = F.ceil(F.col("n") / chunk).cast("int")
     part = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
     open_sets = (placed.join(split.select("bucket"), "bucket", "left_semi").withColumn("part", part)
-                 .join(full.select("doc_id", "signature", "halves"), "doc_id")
+                 .join(full.select("doc_id", "signature", "shingles"), "doc_id")
                  .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
-                 .select("bucket", "band", "doc_id", "component", "signature", "halves", "part",
+                 .select("bucket", "band", "doc_id", "component", "signature", "shingles", "part",
                          F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j")))
 
     def across(group: pa.Table) -> pa.Table:
         return _across(group, least, similarity)
 
     found = open_sets.groupBy("bucket", "i", "j").applyInArrow(across, "a long, b long").distinct()
-    links = links.unionByName(confirmed(found))
+    links = links.unionByName(found)
     component = connected_components(links).select(F.col("id").alias("first"), "component")
     return (rows.select("doc_id", "n_shingles", "s", "t")
             .join(equal.withColumnRenamed("doc_id", "first").join(component, "first", "left"), ["s", "t"], "left")
@@ -199,12 +197,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
 def _across(group: pa.Table, least: list[int], similarity: float) -> pa.Table:
     """Links between two parts of a bucket, or within one, that join different components.
 
-    Possible matches are compared by halves of their shingles' hashes.  A set
-    that already came into a component isn't compared with the rest of it.
+    Possible matches are compared by their full sets.  A set that already came
+    into a component isn't compared with the rest of it.
     """
     ids, component = group.column("doc_id").to_numpy(), group.column("component").to_numpy()
     part, signature = group.column("part").to_numpy(), _array(group.column("signature"))
-    halves = [np.frombuffer(h, np.uint32) for h in group.column("halves").to_pylist()]
+    shingles = group.column("shingles").combine_chunks()
+    begin, hashes = shingles.offsets.to_numpy(), shingles.values.to_numpy()
+    sets = [hashes[a:b] for a, b in zip(begin[:-1], begin[1:])]
     band = group.column("band")[0].as_py()
     bands = signature.reshape(len(ids), BANDS, ROWS)
     within = group.column("i")[0].as_py() == group.column("j")[0].as_py()
@@ -221,8 +221,8 @@ def _across(group: pa.Table, least: list[int], similarity: float) -> pa.Table:
         for j in hits:
             if place[j] == place[i]:
                 continue
-            common = len(np.intersect1d(halves[i], halves[j], assume_unique=True))
-            if 100 * common >= round(100 * similarity) * (len(halves[i]) + len(halves[j]) - common):
+            common = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+            if 100 * common >= round(100 * similarity) * (len(sets[i]) + len(sets[j]) - common):
                 found.append((max(ids[i], ids[j]), min(ids[i], ids[j])))
                 place[place == place[i]] = place[j]
     a, b = zip(*found) if found else ((), ())

@@ -1,10 +1,12 @@
 import random
 import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from revlens.llm.components import connected_components
-from revlens.llm.near_duplicates import near_duplicates
+from revlens.llm.near_duplicates import HASHES, _across, least_matches, near_duplicates
 from tests.llm.samples import frame, passages
 
 
@@ -55,6 +57,14 @@ def test_same_groups_as_comparing_all_pairs(spark, words, chunk):
     assert len(got) == len(rows)
 
 
+def test_sets_whose_hashes_agree_in_half_their_bits_are_not_linked():
+    one = np.arange(100)
+    sets = [one, one + (1 << 40), np.concatenate([one[:90], one[90:] + (1 << 40)])]
+    group = pa.table({"doc_id": [1, 2, 3], "component": [1, 2, 3], "part": [0] * 3, "i": [0] * 3, "j": [0] * 3, "band": [0] * 3,
+                      "signature": [bytes(4 * HASHES)] * 3, "shingles": pa.array(sets, pa.list_(pa.int64()))})
+    assert _across(group, least_matches(0.8, 1e-6), 0.8).to_pylist() == [{"a": 3, "b": 1}]
+
+
 def test_no_documents(spark):
     assert near_duplicates(frame(spark, []).limit(0)).collect() == []
 

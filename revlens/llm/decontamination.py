@@ -1,36 +1,35 @@
 """Find benchmark passages in training documents, also with some words replaced.
 
 Words are hashed through masks that ignore chosen positions (spaced seeds), so a
-replaced word spoils only the seeds that look at it.  Documents are read in
-parallel; the benchmark's seeds are sent to them in slices of bounded size.  Where
-seeds agree, document and item are laid side by side and their overlaps are
+replaced word spoils only the seeds that look at it.  The benchmark's seeds are
+written to the shared work folder, and each task looks its documents up there,
+slice by slice.  Where seeds agree, document and item are laid side by side and their overlaps are
 measured word by word.
 """
 
 from __future__ import annotations
 
 import math
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from revlens.llm.blocks import LOWER, Block, select_texts, text_blocks
 from revlens.llm.hashing import BYTE_VALUES, Sequence, mix
+from revlens.llm.shared_slices import read_slices, write_slices
 
 #: Positions that count, of the words from one place on.
 MASKS = ("111111", "11101011", "1101100011", "110010000111")
 #: A replaced word takes away as much as three equal words add.
 PENALTY = 3
-SCHEMA = "doc_id long, n_words long, spans array<struct<start:long,end:long>>, items array<long>"
+SCHEMA = "doc_id long, n_words long, n_leaked long, items array<long>"
 
 _PLAIN = LOWER.copy()
 _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
-def _words(block: Block) -> tuple[np.ndarray, np.ndarray]:
+def plain_words(block: Block) -> tuple[np.ndarray, np.ndarray]:
     """Hash and text index of each word, without case and marks."""
     plain = Block(block.ids, block.ends, _PLAIN[block.data])
     start, stop = plain.words()
@@ -73,21 +72,26 @@ def overlaps(equal: np.ndarray, least: int) -> list[tuple[int, int]]:
 class Items:
     """A slice of the benchmark: its words and the seeds of every mask, sorted."""
 
-    def __init__(self, ids: list[int], texts: list[str], least_words: int):
-        body = [t.encode() for t in texts]
-        block = Block(np.array(ids, np.int64), np.cumsum([len(b) for b in body], dtype=np.int64),
-                      np.frombuffer(b"".join(body), np.uint8))
-        self.ids, self.least = block.ids, least_words
-        self.words, owner = _words(block)
+    def __init__(self, least_words: int, ids: np.ndarray, words: np.ndarray, owner: np.ndarray, *found: np.ndarray):
+        self.least, self.ids, self.words, self.owner = least_words, ids, words, owner
         self.first = np.searchsorted(owner, np.arange(len(ids) + 1))
-        self.owner, self.seeds = owner, []
-        for mask in MASKS:
-            at, keys = seeds(self.words, owner, mask)
-            order = np.argsort(keys)
+        self.seeds = []
+        for keys, places in zip(found[::2], found[1::2]):
             # Most words of a document are in no seed; a small table rules them out.
             table = np.zeros(1 << 22, bool)
             table[keys & np.uint64((1 << 22) - 1)] = True
-            self.seeds.append((keys[order], at[order], table))
+            self.seeds.append((keys, places, table))
+
+    @staticmethod
+    def tables(block: Block) -> list[np.ndarray]:
+        """What a slice is made of: ids, words, their items, and keys and places of each mask's seeds."""
+        words, owner = plain_words(block)
+        out = [np.asarray(block.ids), words, owner]
+        for mask in MASKS:
+            at, keys = seeds(words, owner, mask)
+            order = np.argsort(keys)
+            out += [keys[order], at[order]]
+        return out
 
     def leaks(self, words: np.ndarray, owner: np.ndarray) -> list[tuple[int, int, int, int]]:
         """(text, item, start, end) of each verified overlap, in positions of the texts' words."""
@@ -115,55 +119,41 @@ class Items:
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least_words: int = 13, id_col: str = "doc_id",
                text_col: str = "text", item_col: str = "item_id", item_text_col: str = "text",
-               slice_bytes: int = 8 << 20) -> DataFrame:
+               slice_bytes: int = 8 << 20, share_bytes: int = 8 << 20) -> DataFrame:
     """The benchmark items that each document has passages of.
 
     A leak is an overlap with ``least_words`` equal words or more, in which equal
     words outweigh replaced ones three to one; for items that are hardly longer,
     four fifths of their words do.  Case and marks don't count.  Returns
     ``doc_id``, ``n_words``, ``n_leaked`` (words in overlaps) and ``items`` (ids in
-    order).  Items of fewer than six words have no seed and aren't searched.
-    Documents are read once for every ``slice_bytes`` of benchmark text.
+    order) for each row of ``docs``, so a document stored twice has two equal rows.
+    Items of fewer than six words have no seed and aren't searched.
+
+    Documents are read once.  Each task goes through all the benchmark, in slices
+    of about ``slice_bytes`` of text, for every ``share_bytes`` of its documents.
     """
-    texts = select_texts(docs, id_col, text_col)
+    def sliced(batches):
+        for block in text_blocks(batches, slice_bytes):
+            yield pa.RecordBatch.from_pydict({"tables": [[t.tobytes() for t in Items.tables(block)]]})
+
     items = select_texts(benchmark, item_col, item_text_col).distinct()
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    slices = math.ceil(size / slice_bytes) or 1
-
-    def searched(sent):
-        def leaks(batches):
-            for block in text_blocks(batches):
-                words, owner = _words(block)
-                cover, found = np.zeros(len(words) + 1, np.int64), [set() for _ in block.ids]
-                for text, item, start, end in sent.value.leaks(words, owner):
+    folder = write_slices(items.mapInArrow(sliced, "tables array<binary>"), "benchmark_seeds")
+    kinds = [np.int64, np.uint64, np.int64, *[np.uint64, np.int64] * len(MASKS)]
+
+    def searched(batches):
+        for block in text_blocks(batches, share_bytes):
+            words, owner = plain_words(block)
+            cover, found = np.zeros(len(words) + 1, np.int64), [set() for _ in block.ids]
+            for row in read_slices(folder, rows=1):
+                some = Items(least_words, *map(np.frombuffer, row.column(0)[0].as_py(), kinds))
+                for text, item, start, end in some.leaks(words, owner):
                     cover[start] += 1
                     cover[end] -= 1
-                    found[text].add(int(sent.value.ids[item]))
-                leaked = np.concatenate([[False], np.cumsum(cover)[:-1] > 0, [False]])
-                turn = np.concatenate([[True], owner[1:] != owner[:-1], [True]])[:len(words) + 1]
-                start = np.flatnonzero(leaked[1:] & (turn | ~leaked[:-1]))
-                end = np.flatnonzero(leaked[:-1] & (turn | ~leaked[1:]))
-                own = owner[start]
-                first = np.searchsorted(owner, own)
-                spans = pa.StructArray.from_arrays([pa.array(start - first), pa.array(end - first)], ["start", "end"])
-                yield pa.RecordBatch.from_pydict({
-                    "doc_id": pa.array(block.ids), "n_words": pa.array(np.bincount(owner, minlength=len(block.ids))),
-                    "spans": pa.ListArray.from_arrays(
-                        pa.array(np.searchsorted(own, np.arange(len(block.ids) + 1)).astype(np.int32)), spans),
-                    "items": pa.array([sorted(f) for f in found], pa.list_(pa.int64()))})
-        return leaks
-
-    results = []
-    for k in range(slices):
-        rows = items.where(F.pmod(F.xxhash64("doc_id"), F.lit(slices)) == k).orderBy("doc_id", "text").collect()
-        sent = docs.sparkSession.sparkContext.broadcast(Items([r.doc_id for r in rows], [r.text for r in rows], least_words))
-        results.append(texts.mapInArrow(searched(sent), SCHEMA))
-    found = results[0]
-    if slices > 1:
-        found = (reduce(DataFrame.unionByName, results).groupBy("doc_id", "n_words")
-                 .agg(F.array_sort(F.flatten(F.collect_list("spans"))).alias("spans"),
-                      F.array_sort(F.flatten(F.collect_list("items"))).alias("items")))
-    # Overlaps with items of different slices may share words; each word counts once.
-    covered = F.expr("""aggregate(spans, struct(0L AS n, 0L AS upto),
-        (a, s) -> struct(a.n + greatest(0L, s.end - greatest(s.start, a.upto)) AS n, greatest(a.upto, s.end) AS upto), a -> a.n)""")
-    return found.select("doc_id", "n_words", covered.alias("n_leaked"), "items")
+                    found[text].add(int(some.ids[item]))
+            leaked = np.cumsum(cover)[:-1] > 0
+            yield pa.RecordBatch.from_pydict({
+                "doc_id": pa.array(block.ids), "n_words": pa.array(np.bincount(owner, minlength=len(block.ids))),
+                "n_leaked": pa.array(np.bincount(owner[leaked], minlength=len(block.ids))),
+                "items": pa.array([sorted(f) for f in found], pa.list_(pa.int64()))})
+
+    return select_texts(docs, id_col, text_col).mapInArrow(searched, SCHEMA)

@@ -8,13 +8,16 @@ TOKENIZER_DIR names on every machine.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.llm.decontamination import find_leaks
+from revlens.llm.fill_in_middle import fill_in_middle, restored_text
 from revlens.llm.language import held_out, identify_language, train_language_model
+from revlens.llm.lexical_search import rank_documents
 from revlens.llm.licenses import scan_licenses
 from revlens.llm.near_duplicates import near_duplicates
 from revlens.llm.packing import pack_documents
@@ -23,6 +26,7 @@ from revlens.llm.repeated_passages import remove_repeated_passages
 from revlens.llm.repeated_strings import remove_repeated_strings
 from revlens.llm.secrets import scan_secrets
 from revlens.llm.token_files import read_token_files, write_token_files
+from revlens.llm.warc import read_archives, write_archives
 from revlens.session import new_work_dir
 
 #: The id put behind each document.
@@ -91,3 +95,23 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words left in each document once passages of 13 words known from earlier documents are removed."""
     return remove_repeated_passages(documents(spark, folder)).drop("kept_text")
+
+
+def benchmark_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return rank_documents(documents(spark, folder), spark.read.parquet(f"{folder}/benchmark.parquet"))
+
+
+def gap_filling(spark: SparkSession, folder: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the output and of the text rebuilt from it."""
+    digest = {"output_sha256": F.sha2("output", 256), "restored_sha256": F.sha2(restored_text(), 256)}
+    return fill_in_middle(documents(spark, folder)).withColumns(digest).drop("output")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as WARC archives, and read back what each page's record says."""
+    out = new_work_dir(spark, "page_archives")
+    files = write_archives(spark.read.parquet(f"{folder}/pages.parquet"), out, f"{dt.datetime.now(dt.UTC):%Y-%m-%dT%H:%M:%SZ}")
+    page = lambda urn: F.replace(F.col(urn), F.lit("urn:page:"), F.lit("")).cast("long")
+    return read_archives(files).where("problem IS NULL").select(
+        page("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", page("refers_to").alias("refers_to"))

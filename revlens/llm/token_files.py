@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.blocks import select_texts
+from revlens.llm.shared_slices import plain_uri
 from revlens.llm.tokens import encoded
 
 MAGIC = b"TOKEFS01"
@@ -112,7 +113,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     it is incomplete.  A task that runs again replaces its files by equal ones.
     """
     def written(batches):
-        store, root = fs.FileSystem.from_uri(_uri(folder))
+        store, root = fs.FileSystem.from_uri(plain_uri(folder))
         task, n, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def flush():
@@ -151,7 +152,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
 
     def rows(batches):
-        store, root = fs.FileSystem.from_uri(_uri(folder))
+        store, root = fs.FileSystem.from_uri(plain_uri(folder))
         for batch in batches:
             for name, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with store.open_input_stream(f"{root}/{name}") as source:
@@ -165,8 +166,3 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
                         "ids": pa.array([tokens[x:y].astype("<u4").tobytes() for x, y in zip(begin, stop)], pa.binary())})
 
     return files.repartition(max(1, files.count())).mapInArrow(rows, "doc_id long, start long, ids binary")
-
-
-def _uri(folder: str) -> str:
-    """Spark writes ``file:/x`` for what others call ``file:///x``."""
-    return folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and folder[6:7] != "/" else folder

@@ -57,6 +57,15 @@ def test_leaked_words_of_all_items_and_stretches_count_once(spark, slice_bytes):
     assert got[0]["items"] == list(range(13)) and got[1]["items"] == [3]
 
 
+@pytest.mark.parametrize("slice_bytes", [8 << 20, 300])
+def test_repeated_rows_have_equal_results_whatever_the_slices(spark, slice_bytes):
+    tests = [" ".join(f"t{i}x{k}" for k in range(40)) for i in range(6)]
+    docs = [(1, tests[0]), (1, tests[0]), (1, tests[1] + " " + tests[2]), (2, "clean words only")]
+    got = find_leaks(frame(spark, docs), items(spark, tests + tests[:1]), slice_bytes=slice_bytes).collect()
+    assert sorted((r.doc_id, r.n_leaked, r["items"]) for r in got) == [
+        (1, 40, [0, 6]), (1, 40, [0, 6]), (1, 80, [1, 2]), (2, 0, [])]
+
+
 def test_empty_tables(spark):
     docs = frame(spark, ["a b c"])
     assert [r["items"] for r in find_leaks(docs, items(spark, ["x"]).limit(0)).collect()] == [[]]

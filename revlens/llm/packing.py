@@ -62,28 +62,39 @@ class _Open:
         return int((self.room < self.size).sum())
 
     def improve(self, source: int) -> bool:
-        """One exchange that takes tokens out of a sequence and raises the sum of squared fill."""
+        """One exchange that takes tokens out of a sequence and raises the sum of squared fill.
+
+        Pieces of one length are alike, so lengths are compared, not pieces: however
+        many pieces there are, a sequence has few lengths that differ.
+        """
         own = np.flatnonzero(self.at == source)
-        others = np.flatnonzero((self.at != source) & (self.room[self.at] > 0))
+        own = own[np.argsort(-self.length[own], kind="stable")]
+        values, first, count = np.unique(-self.length[own], return_index=True, return_counts=True)
         # An exchange that fills a fuller sequence and drains this one always raises the sum.
-        others = others[self.room[self.at[others]] <= self.room[source]]
-        if not len(own) or not len(others):
-            return False
-        for i in own[np.argsort(-self.length[own])]:
-            fits = np.flatnonzero((self.room >= self.length[i]) & (self.room <= self.room[source]))
-            fits = fits[(fits != source) & (self.room[fits] < self.size)]
+        targets = (self.room > 0) & (self.room <= self.room[source])
+        targets[source] = False
+        for i, length in zip(own[first], -values):
+            fits = np.flatnonzero(targets & (self.room >= length))
             if len(fits):
                 self._move([i], fits[np.argmin(self.room[fits])])
                 return True
-        two = np.triu_indices(len(own), 1)
-        chosen = [(i,) for i in own] + list(zip(own[two[0]], own[two[1]]))
-        out = np.array([self.length[list(c)].sum() for c in chosen])
-        gain = out[:, None] - self.length[others]
-        gain[gain > self.room[self.at[others]]] = 0
+        others = np.flatnonzero(targets[self.at])
+        if not len(own) or not len(others):
+            return False
+        room = np.zeros(self.size + 1, np.int64)  # the most room beside a piece of each length
+        np.maximum.at(room, self.length[others], self.room[self.at[others]])
+        lengths = np.flatnonzero(room)
+        a, b = np.triu_indices(len(first))
+        two = (a != b) | (count[a] > 1)
+        a, b = first[a[two]], first[b[two]] + (a == b)[two]
+        chosen = [(i,) for i in own[first]] + list(zip(own[a], own[b]))
+        gain = np.concatenate([-values, self.length[own[a]] + self.length[own[b]]])[:, None] - lengths
+        gain[gain > room[lengths]] = 0
         best = np.unravel_index(np.argmax(gain), gain.shape)
         if gain[best] <= 0:
             return False
-        other = others[best[1]]
+        length = lengths[best[1]]
+        other = others[np.argmax((self.length[others] == length) & (self.room[self.at[others]] == room[length]))]
         target = self.at[other]
         self._move([other], source)
         self._move(list(chosen[best[0]]), target)

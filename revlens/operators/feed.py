@@ -129,9 +129,9 @@ def first_delivery(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
             .select("r.*"))
 
 
-def latest_delivery(feed: DataFrame) -> DataFrame:
-    """Each review's row from its latest fetch (any copy if several)."""
-    row = F.struct(*[F.col(c) for c in FEED_COLUMNS])
+def latest_delivery(feed: DataFrame, columns=FEED_COLUMNS) -> DataFrame:
+    """``columns`` of each review's row from its latest fetch (any copy if several)."""
+    row = F.struct(*[F.col(c) for c in columns])
     return (feed.groupBy("reviewId").agg(F.max_by(row, F.col("fetched_at")).alias("r"))
             .select("r.*"))
 
@@ -147,7 +147,8 @@ def newest_reviews(feed: DataFrame, n: int = 5000) -> DataFrame:
     newest = (F.col("at").desc(), F.col("reviewId"))
     locale = ("app_id", "lang", "country")
     parts = Window.partitionBy(*locale, "_part").orderBy(*newest)
-    latest = (latest_delivery(feed).withColumn("_part", F.pmod(F.hash("reviewId"), F.lit(64)))
+    columns = ("reviewId", "userName", "content", "score", "at", *locale)
+    latest = (latest_delivery(feed, columns).withColumn("_part", F.pmod(F.hash("reviewId"), F.lit(64)))
               .withColumn("rank", F.row_number().over(parts)).where(F.col("rank") <= n))
     return (latest.withColumn("rank", F.row_number().over(Window.partitionBy(*locale).orderBy(*newest)))
             .where(F.col("rank") <= n)

@@ -1,32 +1,35 @@
-"""New model calls through a user-supplied backend, recorded in the call ledger.
-
-Only reviews that need enrichment and have no recorded calls are sent:
-callers pass the low-rated new reviews, and :func:`pending_requests` drops
-the ones already in the ledger, so rerunning a day never pays twice for a
-review.  The protocol walk (first pass, repair, topic) runs per review inside
-``mapInPandas``; every attempt becomes one ledger row, and the translation
-and topic are then derived from the ledger by
+"""New model calls through a user-supplied backend, as rows of the call ledger.
+
+A request is one task (``translate`` or ``topic``) about one text of a review.
+:func:`due_requests` drops those that the ledger answers, and :func:`call_model`
+walks the protocol for the others: first pass, then repair of a malformed
+translation.  Every call is written to a journal before the next one is made, so
+neither a task that runs again nor a later run pays for it twice.  The translation
+and topic of a review are then derived from the ledger by
 :func:`revlens.operators.enrichment.enrichment_outcomes`.
 
 A backend is a picklable factory returning a callable
-``(task, phase, call_no, prompt) -> reply`` that raises on failure.  It is
-opened once per partition.  The number of partitions bounds concurrency
-against the model service.
+``(task, phase, call_no, prompt) -> reply`` that raises on failure.  A reply is a
+:class:`Reply`, or its text alone.  The backend is opened once per partition; the
+number of partitions bounds the calls made at the same time.  Leave speculative
+execution off for it: two copies of a task would both call.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
+import datetime as dt
 import re
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import is_valid_translation
 from revlens.functions.columns import VALID_TRANSLATION
-from revlens.schema import EMPTY_TOKEN, MODEL_CALLS, TOPICS, TRANSLATION_FALLBACK
+from revlens.schema import EMPTY_TOKEN, TOPICS, TRANSLATION_FALLBACK
+from revlens.sources.journal import CallJournal
 
 # Prompt templates; the review text is inserted at %s.
 TRANSLATE_PROMPT = ("You translate app-store feedback. Source language: Indonesian. Target language: English.\n"
@@ -65,75 +68,108 @@ def enrichment_prompts(history: DataFrame, max_score: int = 3, topics=TOPICS) ->
             .select("review_id", F.inline(tasks)).where("due").drop("due"))
 
 
-def pending_requests(rows: DataFrame, ledger: DataFrame) -> DataFrame:
-    """Reviews (review_id, content_original) with no call in the ledger yet."""
-    done = ledger.select(F.col("review_id").alias("_rid")).distinct()
-    return (rows.select("review_id", "content_original").dropDuplicates(["review_id"])
-            .join(done, F.col("review_id") == F.col("_rid"), "left_anti"))
+def text_digest(text: str = "text"):
+    """Column that tells texts of requests apart in the ledger."""
+    return F.sha2(F.coalesce(F.col(text), F.lit(EMPTY_TOKEN)), 256)
 
 
-def _walk(call, review_id: str, text: str, max_errors: int, max_repair: int, clock) -> list[tuple]:
-    """Run the protocol for one review; one tuple per attempt."""
-    out = []
+def enrichment_requests(rows: DataFrame, max_score: int = 3) -> DataFrame:
+    """Both tasks for each low-rated stored-shape row: ``review_id``, ``task``, ``text`` and ``text_digest``."""
+    return (rows.where(F.col("score") <= max_score)
+            .select("review_id", F.explode(F.array(F.lit("translate"), F.lit("topic"))).alias("task"),
+                    F.coalesce("content_original", F.lit(EMPTY_TOKEN)).alias("text"))
+            .withColumn("text_digest", text_digest()))
 
-    def attempt(task, phase, no, prompt):
-        at = clock()
-        try:
-            reply = call(task, phase, no, prompt)
-            out.append((review_id, task, phase, no, at, "ok", reply, None))
-            return True, reply
-        except Exception as exc:  # every failure is recorded as an error call
-            out.append((review_id, task, phase, no, at, "error", None, type(exc).__name__))
-            return False, None
 
-    tr_prompt, tp_prompt = TRANSLATE_PROMPT % text, TOPIC_PROMPT % text
-    first = None
-    for no in range(1, max_errors + 1):
-        ok, reply = attempt("translate", "first", no, tr_prompt)
-        if ok:
-            first = (reply,)
-            break
-    if first is not None and not (first[0] is not None and _VALID.match(first[0])):
-        errors = 0
-        for no in range(1, max_repair + 1):
-            ok, reply = attempt("translate", "repair", no, tr_prompt)
-            if not ok:
-                errors += 1
-                if errors == max_errors:
-                    break
-            elif reply is not None and _VALID.match(reply):
-                break
+def due_requests(requests: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Requests for which the ledger has no call.
+
+    A ledger row without a digest counts for any text of its review.
+    """
+    asked = ledger.select(F.col("review_id").alias("_rid"), F.col("task").alias("_task"), F.col("text_digest").alias("_digest"))
+    same = ((F.col("review_id") == F.col("_rid")) & (F.col("task") == F.col("_task"))
+            & (F.col("_digest").isNull() | (F.col("_digest") == F.col("text_digest"))))
+    return requests.dropDuplicates(["review_id", "task", "text_digest"]).join(asked, same, "left_anti")
+
+
+class Reply(NamedTuple):
+    """A model's answer and the tokens it was charged for; None lets them be estimated from the texts."""
+
+    text: str | None
+    prompt_tokens: int | None = None
+    completion_tokens: int | None = None
+
+
+def estimated_tokens(text: str | None) -> int:
+    """About one token for four bytes."""
+    return -(-len((text or "").encode("utf-8", "replace")) // 4)
+
+
+def _walk(attempt: Callable[[str, int], dict], task: str, max_errors: int, max_repair: int) -> Iterator[dict]:
+    """The calls that one request takes."""
     for no in range(1, max_errors + 1):
-        if attempt("topic", "first", no, tp_prompt)[0]:
+        made = attempt("first", no)
+        yield made
+        if made["outcome"] == "ok":
             break
-    return out
+    valid = lambda call: call["reply"] is not None and _VALID.match(call["reply"])
+    if task != "translate" or made["outcome"] != "ok" or valid(made):
+        return
+    errors = 0
+    for no in range(1, max_repair + 1):
+        made = attempt("repair", no)
+        yield made
+        errors += made["outcome"] == "error"
+        if errors == max_errors or made["outcome"] == "ok" and valid(made):
+            return
+
 
+_CALLS = ("review_id string, task string, phase string, call_no int, requested_at timestamp_ntz, outcome string, "
+          "reply string, error string, prompt_tokens int, completion_tokens int, text_digest string")
 
-def call_model(requests: DataFrame, backend: Callable[[], Callable], partitions: int | None = None,
+
+def call_model(requests: DataFrame, backend: Callable[[], Callable], journal: str, partitions: int | None = None,
                max_errors: int = 5, max_repair: int = 25) -> DataFrame:
-    """Ledger rows of the calls made for ``requests`` (review_id, content_original).
+    """The calls that ``requests`` (see :func:`enrichment_requests`) take, in the ledger's shape but for ``call_id``.
 
-    ``call_id`` is left null; assign ids when appending to the ledger.
-    Persist or write the result before using it twice, since each
-    evaluation calls the backend again.
+    ``journal`` is a shared folder, the same one for all runs: calls found there are
+    returned as they were recorded, without calling the backend.
     """
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        call = backend()
-        clock = _dt.datetime.now
-        for pdf in batches:
-            rows = []
-            for rid, text in zip(pdf["review_id"], pdf["content_original"]):
-                body = EMPTY_TOKEN if text is None else str(text)
-                rows.extend(_walk(call, rid, body, max_errors, max_repair, clock))
-            yield pd.DataFrame(rows, columns=["review_id", "task", "phase", "call_no", "requested_at",
-                                              "outcome", "reply", "error"])
-
-    schema = ("review_id string, task string, phase string, call_no int, requested_at timestamp_ntz, "
-              "outcome string, reply string, error string")
-    src = requests.repartition(partitions) if partitions else requests
-    calls = src.mapInPandas(run, schema)
-    names = MODEL_CALLS.fieldNames()
-    return calls.select(
-        F.lit(None).cast("bigint").alias("call_id"), "review_id", "task", "phase", "call_no", "requested_at",
-        "outcome", "reply", "error", F.lit(None).cast("int").alias("prompt_tokens"),
-        F.lit(None).cast("int").alias("completion_tokens")).select(*names)
+    templates = {"translate": TRANSLATE_PROMPT, "topic": TOPIC_PROMPT}
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        call, calls = backend(), CallJournal(journal)
+        kinds = {"string": pa.string(), "int": pa.int32(), "timestamp_ntz": pa.timestamp("us")}
+        schema = pa.schema([(name, kinds[kind]) for name, kind in (c.split() for c in _CALLS.split(", "))])
+
+        def answered(review_id: str, task: str, text: str, digest: str) -> Iterator[dict]:
+            known, prompt = calls.request(review_id, task, digest), templates[task] % text
+
+            def attempt(phase: str, no: int) -> dict:
+                name = f"{phase}-{no:03d}"
+                if known.get(name) is None:
+                    made = {"requested_at": dt.datetime.now(dt.UTC).replace(tzinfo=None).isoformat(), "outcome": "ok",
+                            "reply": None, "error": None, "prompt_tokens": estimated_tokens(prompt), "completion_tokens": None}
+                    try:
+                        reply = call(task, phase, no, prompt)
+                        reply = reply if isinstance(reply, Reply) else Reply(reply)
+                        made["reply"] = reply.text
+                        made["completion_tokens"] = (estimated_tokens(reply.text) if reply.completion_tokens is None
+                                                     else reply.completion_tokens)
+                        if reply.prompt_tokens is not None:
+                            made["prompt_tokens"] = reply.prompt_tokens
+                    except Exception as exc:  # every failure is recorded as an error call
+                        made |= {"outcome": "error", "error": type(exc).__name__}
+                    known.put(name, made)
+                made = known.get(name)
+                return made | {"requested_at": dt.datetime.fromisoformat(made["requested_at"]), "review_id": review_id,
+                               "task": task, "phase": phase, "call_no": no, "text_digest": digest}
+
+            return _walk(attempt, task, max_errors, max_repair)
+
+        for batch in batches:
+            for request in batch.to_pylist():
+                yield pa.RecordBatch.from_pylist(list(answered(**request)), schema)
+
+    source = requests.select("review_id", "task", "text", F.col("text_digest").alias("digest"))
+    return (source.repartition(partitions, "review_id") if partitions else source).mapInArrow(run, _CALLS)

@@ -172,9 +172,9 @@ def duplicate_review_audit(df: DataFrame) -> DataFrame:
                          kind.alias("kind"))
 
 
-def earliest_version(df: DataFrame) -> DataFrame:
+def earliest_version(df: DataFrame, columns=HISTORY_COLUMNS) -> DataFrame:
     """One row per review id: the earliest review time, then the smallest name (nulls last)."""
-    cols = [c for c in HISTORY_COLUMNS if c in df.columns]
+    cols = [c for c in columns if c in df.columns]
     w = Window.partitionBy("review_id").orderBy(
         F.col("reviewed_at").asc(), F.col("user_name").asc_nulls_last())
     return df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") == 1).select(*cols)

@@ -92,7 +92,7 @@ def unseen_first_rows(feed: DataFrame, known_ids: DataFrame) -> DataFrame:
 def run_review_append(spark, new_rows: DataFrame, history_path: str, work_dir: str,
                       max_records_per_file: int | None = None) -> DataFrame:
     """Append ``new_rows`` to the history and return the history read back."""
-    staged = sinks.stage(new_rows.select(*HISTORY_COLUMNS), f"{work_dir}/append")
+    staged = sinks.stage(new_rows.select(*HISTORY_COLUMNS), f"{work_dir}/append/{uuid.uuid4().hex}")
     sinks.append_reviews(staged, history_path, max_records_per_file)
     return sinks.read_store(spark, history_path)
 
@@ -113,26 +113,6 @@ def run_feed_validation(spark, feed: DataFrame, quarantine_path: str) -> DataFra
     return valid
 
 
-def run_history_dedupe(spark, history_path: str, work_dir: str) -> DataFrame:
-    """Rewrite the history so each review id appears once (earliest stored version).
-
-    Only months holding a row of a repeated id are rewritten; the rest of
-    the table is not touched, and a second run finds nothing to do.
-    """
-    history = sinks.read_store(spark, history_path)
-    repeated = (history.groupBy("review_id").agg(F.count(F.lit(1)).alias("_n"))
-                .where(F.col("_n") > 1).select("review_id"))
-    months = history.join(repeated, "review_id", "left_semi").select("review_month").distinct()
-    affected = history.join(months, "review_month", "left_semi")
-    kept_repeats = SC.earliest_version(affected.join(repeated, "review_id", "left_semi"))
-    singles = affected.join(repeated, "review_id", "left_anti")
-    rewritten = singles.select(*HISTORY_COLUMNS).unionByName(kept_repeats.select(*HISTORY_COLUMNS))
-    staged = sinks.stage(rewritten, f"{work_dir}/dedupe")
-    if staged.limit(1).count():
-        sinks.overwrite_partitions(staged, history_path)
-    return sinks.read_store(spark, history_path)
-
-
 # Current-state table: the review columns, app and time of the latest fetch.
 STATE_SCHEMA = T.StructType([f for f in HISTORY.fields if f.name != "review_month"]
                             + [T.StructField("last_fetched_at", T.TimestampNTZType())])

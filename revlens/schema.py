@@ -63,6 +63,8 @@ REVIEW = _struct(*[(c, _REVIEW_TYPES[c]) for c in REVIEW_COLUMNS])
 HISTORY = _struct(*[(c, _REVIEW_TYPES[c]) for c in REVIEW_COLUMNS],
                   ("app_id", _S), ("review_month", _DATE))
 HISTORY_COLUMNS = tuple(HISTORY.fieldNames())
+# What the history's files hold: also when a row was fetched, where that is known.
+STORED = T.StructType([*HISTORY.fields, T.StructField("fetched_at", _TS)])
 
 # Legacy documents of the one-off full scrape: missing values are 'empty'.
 BACKFILL = _struct(
@@ -79,6 +81,9 @@ MODEL_CALLS = _struct(
     ("error", _S), ("prompt_tokens", _I), ("completion_tokens", _I),
 )
 
+# What the ledger's files hold: also which text a call was about, where that is known.
+STORED_CALLS = T.StructType([*MODEL_CALLS.fields, T.StructField("text_digest", _S)])
+
 # Human topic labels.
 TOPIC_LABELS = _struct(
     ("label_id", _L), ("review_id", _S), ("topic", _S), ("labeler", _S),

@@ -46,3 +46,12 @@ def checkpoint_root(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder below the checkpoint root for one run."""
     return f"{checkpoint_root(spark)}/revlens/{purpose}/{uuid.uuid4().hex}"
+
+
+def open_folder(path: str):
+    """The file system of a shared folder, for tasks that write single files, and the folder's path in it."""
+    from pyarrow import fs
+
+    # Spark writes file:/x for what others call file:///x.
+    uri = path.replace("file:/", "file:///", 1) if path.startswith("file:/") and path[6:7] != "/" else path
+    return fs.FileSystem.from_uri(uri)

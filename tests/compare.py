@@ -10,7 +10,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("review_feed", "review_history", "review_backfill", "model_calls", "topic_labels", "app_info")
+TABLES = ("review_feed", "review_history", "review_backfill", "model_calls", "topic_labels", "app_info", "feed_lines")
 
 
 def data_dir(sf: str) -> str:

@@ -6,6 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from revlens.plans import daily, jobs
+from revlens.plans.store import run_history_dedupe
 from revlens.schema import HISTORY_COLUMNS
 from revlens.sources import sinks
 from revlens.sources.tables import Tables
@@ -17,7 +18,7 @@ def _store(t: Tables, path: str) -> None:
 
 
 def _data_files(path):
-    return sorted(os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet"))
+    return sorted(os.path.join(d, f) for d, _, fs in os.walk(path) for f in fs if f.endswith(".parquet") and "_rewrites" not in d)
 
 
 def test_daily_run_appends_once_and_refreshes_marker(spark, sf001, scratch_dir):
@@ -57,6 +58,7 @@ def test_review_append_adds_exactly_new_reviews(spark, sf001, scratch_dir):
     n = new_rows.count()
     out = daily.run_review_append(spark, new_rows, store, scratch_dir)
     assert out.count() == t.history().count() + n
+    assert daily.run_review_append(spark, new_rows.limit(0), store, scratch_dir).count() == out.count()
     assert out.select("review_id").distinct().count() == t.history().select("review_id").distinct().count() + n
 
 
@@ -64,11 +66,11 @@ def test_history_dedupe_is_idempotent(spark, sf001, scratch_dir):
     t = Tables(spark, sf001)
     store = f"{scratch_dir}/history"
     _store(t, store)
-    first = daily.run_history_dedupe(spark, store, f"{scratch_dir}/a")
+    first = run_history_dedupe(spark, store)
     assert first.count() == first.select("review_id").distinct().count()
     assert first.count() == t.history().select("review_id").distinct().count()
     files = _data_files(store)
-    second = daily.run_history_dedupe(spark, store, f"{scratch_dir}/b")
+    second = run_history_dedupe(spark, store)
     assert second.count() == first.count() and _data_files(store) == files
 
 

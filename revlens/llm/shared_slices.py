@@ -11,15 +11,9 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.dataset as ds
-from pyarrow import fs
 from pyspark.sql import DataFrame
 
-from revlens.session import new_work_dir
-
-
-def plain_uri(folder: str) -> str:
-    """Spark writes ``file:/x`` for what others call ``file:///x``."""
-    return folder.replace("file:/", "file:///", 1) if folder.startswith("file:/") and folder[6:7] != "/" else folder
+from revlens.session import new_work_dir, open_folder
 
 
 def write_slices(table: DataFrame, purpose: str) -> str:
@@ -31,7 +25,7 @@ def write_slices(table: DataFrame, purpose: str) -> str:
 
 def read_slices(folder: str, rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The table's rows in record batches of ``rows`` at most, in the same order for every task."""
-    store, root = fs.FileSystem.from_uri(plain_uri(folder))
+    store, root = open_folder(folder)
     files = ds.dataset(root, filesystem=store, format="parquet")
     for batch in files.to_batches(batch_size=rows, batch_readahead=1, fragment_readahead=1, use_threads=False):
         if batch.num_rows:

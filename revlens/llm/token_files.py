@@ -18,14 +18,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from revlens.llm.blocks import select_texts
-from revlens.llm.shared_slices import plain_uri
 from revlens.llm.tokens import encoded
+from revlens.session import open_folder
 
 MAGIC = b"TOKEFS01"
 SAMPLE = 256
@@ -113,7 +112,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int,
     it is incomplete.  A task that runs again replaces its files by equal ones.
     """
     def written(batches):
-        store, root = fs.FileSystem.from_uri(plain_uri(folder))
+        store, root = open_folder(folder)
         task, n, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def flush():
@@ -152,7 +151,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     files = files.select("file", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)).alias("start"))
 
     def rows(batches):
-        store, root = fs.FileSystem.from_uri(plain_uri(folder))
+        store, root = open_folder(folder)
         for batch in batches:
             for name, start in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with store.open_input_stream(f"{root}/{name}") as source:

@@ -21,12 +21,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from revlens.llm.shared_slices import plain_uri
+from revlens.session import open_folder
 
 FILES = "path string, n_records long, n_bytes long"
 RECORDS = ("path string, start long, stop long, problem string, record_id string, record_type string, "
@@ -226,7 +225,7 @@ def write_archives(pages: DataFrame, folder: str, date: str, id_col: str = "page
     rows = rows.join(first_holders(rows, least_bytes), ["page", "digest"], "left")
 
     def written(batches):
-        store, root = fs.FileSystem.from_uri(plain_uri(folder))
+        store, root = open_folder(folder)
         task, n, held, size = TaskContext.get().partitionId(), 0, [], 0
 
         def flush():
@@ -283,7 +282,7 @@ def read_archives(files: DataFrame) -> DataFrame:
                             for n, t in (f.split() for f in RECORDS.split(", "))])
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                store, name = fs.FileSystem.from_uri(plain_uri(path))
+                store, name = open_folder(path)
                 with store.open_input_file(name) as source:
                     held, size = [], 0
                     for start, stop, found in Archive(source, source.size()).records():

@@ -58,17 +58,19 @@ def bucket(ts, period: str) -> Column:
     raise ValueError(f"unknown period {period!r}")
 
 
-def growth(cur, prev) -> Column:
+def growth(cur, prev, on_zero: str = "inf") -> Column:
     """Percentage change ``(cur / prev - 1) * 100`` with the report's edge rules.
 
     The first bucket (no previous) and 0 to 0 give 0, x to 0 gives -100 and
-    0 to a positive value gives +infinity.  Written with ``when`` so no
-    division by zero reaches ANSI arithmetic.
+    0 to a positive value gives +infinity, or null with ``on_zero="null"``.
+    Written with ``when`` so no division by zero reaches ANSI arithmetic.
     """
+    if on_zero not in ("inf", "null"):
+        raise ValueError(f"unknown on_zero {on_zero!r}")
     c, p = _col(cur).cast("double"), _col(prev).cast("double")
     return (F.when(p.isNull(), F.lit(0.0))
             .when((p == 0) & (c == 0), F.lit(0.0))
-            .when(p == 0, F.lit(float("inf")))
+            .when(p == 0, F.lit(float("inf") if on_zero == "inf" else None).cast("double"))
             .otherwise((c / p - 1.0) * 100.0))
 
 
@@ -100,14 +102,14 @@ def is_valid_translation(x="content_english") -> Column:
     return _col(x).rlike(VALID_TRANSLATION)
 
 
-def normalize_topic(x="topic", topics=TOPICS) -> Column:
-    """First listed topic contained in the reply (case-sensitive); else the reply."""
+def normalize_topic(x="topic", topics=TOPICS, unmatched: str | None = None) -> Column:
+    """First listed topic contained in the reply (case-sensitive); else ``unmatched``, or the reply if that is None."""
     c = _col(x)
     expr = None
     for t in topics:
         expr = (F.when(c.contains(t), F.lit(t)) if expr is None
                 else expr.when(c.contains(t), F.lit(t)))
-    return expr.otherwise(c)
+    return expr.otherwise(c if unmatched is None else F.when(c.isNotNull(), F.lit(unmatched)))
 
 
 def installs_label(x="installs") -> Column:

@@ -274,3 +274,26 @@ def reply_latency_report(feed: DataFrame) -> DataFrame:
             .select("app_id", "month", "reviews", "replied",
                     (F.col("replied") / F.col("reviews") * 100.0).alias("reply_rate"),
                     F.col("q")[0].alias("median_reply_hours"), F.col("q")[1].alias("p90_reply_hours")))
+
+
+def reply_effect(feed: DataFrame) -> DataFrame:
+    """Per app, how reviewers revise their review after the developer's reply.
+
+    A review is revised if its latest fetch has a review time after the first reply;
+    it is compared with the latest fetch from before that reply.  Returns ``app_id``,
+    ``replied`` and ``revised`` reviews, those ``raised`` and ``lowered``, and the
+    mean scores before and after of those that have both (null if there are none).
+    """
+    replies = feed.where("repliedAt IS NOT NULL").groupBy("reviewId").agg(F.min("repliedAt").alias("reply"))
+    fetch = F.struct("app_id", "at", "score")
+    earlier = F.when(F.col("at") <= F.col("reply"), F.col("fetched_at"))
+    reviews = (feed.select("reviewId", "app_id", "at", "score", "fetched_at").join(replies, "reviewId")
+               .groupBy("reviewId").agg(F.max_by(fetch, "fetched_at").alias("after"), F.max_by(fetch, earlier).alias("before"),
+                                        F.first("reply").alias("reply")))
+    revised = F.col("before").isNotNull() & (F.col("after.at") > F.col("reply"))
+    before, after = F.when(revised, F.col("before.score")), F.when(revised, F.col("after.score"))
+    return (reviews.select("after.app_id", revised.alias("revised"), before.alias("b"), after.alias("a"))
+            .groupBy("app_id").agg(F.count(F.lit(1)).alias("replied"), F.count_if("revised").alias("revised"),
+                                   F.count_if(F.col("a") > F.col("b")).alias("raised"), F.count_if(F.col("a") < F.col("b")).alias("lowered"),
+                                   F.avg(F.when(F.col("a").isNotNull(), F.col("b"))).alias("mean_before"),
+                                   F.avg(F.when(F.col("b").isNotNull(), F.col("a"))).alias("mean_after")))

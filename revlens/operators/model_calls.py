@@ -50,15 +50,20 @@ def prompt_build(text, template: str):
     return F.format_string(template, F.coalesce(col, F.lit(EMPTY_TOKEN)))
 
 
+def unusable(topics=TOPICS) -> dict:
+    """For each task the condition under which a stored row lacks a usable answer."""
+    english, topic = F.col("content_english"), F.col("topic")
+    return {"translate": english.isNull() | (english == TRANSLATION_FALLBACK) | ~is_valid_translation(english),
+            "topic": topic.isNull() | ~topic.isin(*topics)}
+
+
 def enrichment_prompts(history: DataFrame, max_score: int = 3, topics=TOPICS) -> DataFrame:
     """The prompts of low-rated stored reviews whose translation or topic must be asked for again.
 
     One row per review and task (``translate`` or ``topic``): a translation is
     due if a row of the review lacks a usable one, a topic if it has no known one.
     """
-    english, topic = F.col("content_english"), F.col("topic")
-    due = {"translate": english.isNull() | (english == TRANSLATION_FALLBACK) | ~is_valid_translation(english),
-           "topic": topic.isNull() | ~topic.isin(*topics)}
+    due = unusable(topics)
     templates = {"translate": TRANSLATE_PROMPT, "topic": TOPIC_PROMPT}
     tasks = F.array(*[F.struct(F.lit(task).alias("task"), F.col(f"{task}_due").alias("due"),
                                prompt_build(f"{task}_text", templates[task]).alias("prompt")) for task in due])
@@ -73,12 +78,16 @@ def text_digest(text: str = "text"):
     return F.sha2(F.coalesce(F.col(text), F.lit(EMPTY_TOKEN)), 256)
 
 
-def enrichment_requests(rows: DataFrame, max_score: int = 3) -> DataFrame:
-    """Both tasks for each low-rated stored-shape row: ``review_id``, ``task``, ``text`` and ``text_digest``."""
+def enrichment_requests(rows: DataFrame, max_score: int = 3, due: dict | None = None) -> DataFrame:
+    """The tasks of each low-rated stored-shape row: ``review_id``, ``task``, ``text`` and ``text_digest``.
+
+    ``due`` limits each task to rows that meet a condition, as :func:`unusable` does.
+    """
+    tasks = F.array(*[F.when(due[t] if due else F.lit(True), t) for t in ("translate", "topic")])
     return (rows.where(F.col("score") <= max_score)
-            .select("review_id", F.explode(F.array(F.lit("translate"), F.lit("topic"))).alias("task"),
+            .select("review_id", F.explode(F.array_compact(tasks)).alias("task"),
                     F.coalesce("content_original", F.lit(EMPTY_TOKEN)).alias("text"))
-            .withColumn("text_digest", text_digest()))
+            .withColumn("text_digest", text_digest()).dropDuplicates(["review_id", "task", "text_digest"]))
 
 
 def due_requests(requests: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -89,7 +98,7 @@ def due_requests(requests: DataFrame, ledger: DataFrame) -> DataFrame:
     asked = ledger.select(F.col("review_id").alias("_rid"), F.col("task").alias("_task"), F.col("text_digest").alias("_digest"))
     same = ((F.col("review_id") == F.col("_rid")) & (F.col("task") == F.col("_task"))
             & (F.col("_digest").isNull() | (F.col("_digest") == F.col("text_digest"))))
-    return requests.dropDuplicates(["review_id", "task", "text_digest"]).join(asked, same, "left_anti")
+    return requests.join(asked, same, "left_anti")
 
 
 class Reply(NamedTuple):

@@ -41,10 +41,13 @@ def _label_rows(counts: DataFrame, keys, labels, cols, label_name: str) -> DataF
 def sentiment_share(df: DataFrame, keys=("app_id",)) -> DataFrame:
     """Count and percentage of each sentiment; three rows per group, zeros included."""
     s = sentiment("score")
-    cols = [f"_s{i}" for i in range(len(SENTIMENTS))]
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_total"),
-                                   *[F.count_if(s == F.lit(lab)).alias(c) for lab, c in zip(SENTIMENTS, cols)])
-    return (_label_rows(counts, keys, SENTIMENTS, cols, "sentiment")
+    return sentiment_shares(df.groupBy(*keys).agg(*[F.count_if(s == lab).alias(lab) for lab in SENTIMENTS]), keys)
+
+
+def sentiment_shares(counts: DataFrame, keys=("app_id",)) -> DataFrame:
+    """:func:`sentiment_share` from one row per group with a count named like each sentiment."""
+    counts = counts.withColumn("_total", sum((F.col(c) for c in SENTIMENTS[1:]), F.col(SENTIMENTS[0])))
+    return (_label_rows(counts, keys, SENTIMENTS, SENTIMENTS, "sentiment")
             .select(*keys, "sentiment", "reviews",
                     (F.col("reviews") / F.col("_total") * 100.0).alias("pct")))
 
@@ -55,12 +58,14 @@ def topic_share(df: DataFrame, keys=("app_id",), topics=TOPICS) -> DataFrame:
     Six rows per group; shares are rounded half to even to two decimals and
     null when the group has no row with a known topic.
     """
-    cols = [f"_t{i}" for i in range(len(topics))]
-    t = F.col("topic")
-    counts = df.groupBy(*keys).agg(F.count_if(t.isin(*topics)).alias("_total"),
-                                   *[F.count_if(t == F.lit(x)).alias(c) for x, c in zip(topics, cols)])
+    return topic_shares(df.groupBy(*keys).agg(*[F.count_if(F.col("topic") == x).alias(x) for x in topics]), keys, topics)
+
+
+def topic_shares(counts: DataFrame, keys=("app_id",), topics=TOPICS) -> DataFrame:
+    """:func:`topic_share` from one row per group with a count named like each topic."""
+    counts = counts.withColumn("_total", sum((F.col(c) for c in topics[1:]), F.col(topics[0])))
     share = F.when(F.col("_total") > 0, round_half_even(F.col("reviews") / F.col("_total") * 100.0, 2))
-    return (_label_rows(counts, keys, topics, cols, "topic")
+    return (_label_rows(counts, keys, topics, topics, "topic")
             .select(*keys, "topic", "reviews", share.alias("share")))
 
 
@@ -151,15 +156,15 @@ def distinct_reviews(df: DataFrame) -> DataFrame:
 def duplicate_review_audit(df: DataFrame) -> DataFrame:
     """Review ids stored more than once, classified as repeat, renamed or changed.
 
-    Repeated ids are found first with an id-only aggregate; only their rows
-    are then collapsed on all columns, so the wide shuffle covers the
-    duplicates rather than the whole history.
+    Repeated ids are found first with an id-only aggregate; rows are then
+    compared by a digest that tells nulls from texts, so no text is shuffled.
     """
     cols = [c for c in HISTORY_COLUMNS if c in df.columns]
+    whole_row = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
     repeated = (df.groupBy("review_id").agg(F.count(F.lit(1)).alias("_c"))
                 .where(F.col("_c") > 1).select("review_id"))
     distinct_rows = (df.join(repeated, "review_id", "left_semi")
-                     .groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")))
+                     .groupBy("review_id", "user_name", whole_row).agg(F.count(F.lit(1)).alias("_n")))
     per_id = (distinct_rows.groupBy("review_id")
               .agg(F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"),
                    (F.count_distinct("user_name")
@@ -221,16 +226,18 @@ def app_info_transpose(latest: DataFrame, attributes=APP_ATTRIBUTES, wide: bool
 
     Long form (default): one row per (app, attribute) with the app's title
     as ``title_header``.  Wide form: one row per attribute and one column per
-    app title; the pivot lists the apps first, so use it for a bounded set
-    of apps (one row per app in ``latest``).
+    app, named by its title; apps that share a title are told apart by their id
+    in brackets.  Use it for a bounded set of apps (one row per app in ``latest``).
     """
+    if wide:
+        same = F.count(F.lit(1)).over(Window.partitionBy("title")) > 1
+        header = F.when(F.col("title").isNull() | same, F.concat(F.coalesce("title", F.lit("")), F.lit(" ("), "app_id", F.lit(")")))
+        named = latest.select(F.btrim(F.coalesce(header, "title")).alias("_header"), *[F.col(a).cast("string").alias(a) for a in attributes])
+        return named.transpose("_header").withColumnRenamed("key", "attribute")
     per = F.array(*[F.struct(F.lit(a).alias("attribute"), F.col(a).cast("string").alias("value"))
                     for a in attributes])
-    long = (latest.select("app_id", F.col("title").alias("title_header"), F.explode(per).alias("x"))
+    return (latest.select("app_id", F.col("title").alias("title_header"), F.explode(per).alias("x"))
             .select("app_id", "title_header", "x.attribute", "x.value"))
-    if not wide:
-        return long
-    return long.groupBy("attribute").pivot("title_header").agg(F.first("value"))
 
 
 def report_scorecard(rows: DataFrame, apps: DataFrame) -> DataFrame:
@@ -239,8 +246,12 @@ def report_scorecard(rows: DataFrame, apps: DataFrame) -> DataFrame:
     ``rows`` are the reviews in range; ``apps`` is the latest metadata per
     app, one row per app, so apps without reviews still get a card.
     """
-    stats = rows.groupBy("app_id").agg(round_half_even(F.avg("score"), 2).alias("average_rating"),
-                                       F.count(F.lit(1)).alias("total_reviews"))
+    return scorecard_of(rows.groupBy("app_id").agg(round_half_even(F.avg("score"), 2).alias("average_rating"),
+                                                   F.count(F.lit(1)).alias("total_reviews")), apps)
+
+
+def scorecard_of(stats: DataFrame, apps: DataFrame) -> DataFrame:
+    """:func:`report_scorecard` from each app's ``average_rating`` and ``total_reviews``."""
     return (apps.select("app_id", installs_label("installs").alias("installs"))
             .join(stats, "app_id", "left")
             .select("app_id", "average_rating",

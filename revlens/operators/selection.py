@@ -61,11 +61,11 @@ def invalid_translations(df: DataFrame) -> DataFrame:
     return df.where(c.isNotNull() & ~is_valid_translation(c)).select("review_id", "content_english")
 
 
-def topic_normalize(df: DataFrame, topics=TOPICS) -> DataFrame:
-    """Map each stored topic reply to the first known topic it names."""
+def topic_normalize(df: DataFrame, topics=TOPICS, unmatched: str | None = None) -> DataFrame:
+    """Map each stored topic reply to the first known topic it names; others to ``unmatched``, if given."""
     return (df.where(F.col("topic").isNotNull())
             .select("review_id", F.col("topic").alias("raw_topic"),
-                    normalize_topic("topic", topics).alias("topic")))
+                    normalize_topic("topic", topics, unmatched).alias("topic")))
 
 
 def installs_normalize(app_info: DataFrame) -> DataFrame:

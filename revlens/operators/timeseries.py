@@ -98,18 +98,23 @@ def rating_trend(df: DataFrame, keys=("app_id",), periods=PERIODS) -> DataFrame:
              .agg(F.count("content_original").alias("n_text"),
                   F.sum("score").cast("bigint").alias("score_sum"),
                   F.count("score").alias("n_score")))
+    return rating_series(daily, keys, periods)
+
+
+def rating_series(daily: DataFrame, keys=("app_id",), periods=PERIODS) -> DataFrame:
+    """:func:`rating_trend` from daily ``n_text``, ``score_sum`` and ``n_score``."""
     measures = ["n_text", "score_sum", "n_score"]
     filled = gap_fill(rollup_days(daily, keys, measures, periods), keys, measures, periods)
     mean = F.when(F.col("n_score") > 0, F.col("score_sum") / F.col("n_score")).otherwise(F.lit(0.0))
     return filled.select(*keys, "period", "bucket", mean.alias("mean"), F.col("n_text").alias("count"))
 
 
-def rating_growth(trend: DataFrame, keys=("app_id",)) -> DataFrame:
-    """Percentage change of count and mean against the previous bucket."""
+def rating_growth(trend: DataFrame, keys=("app_id",), on_zero: str = "inf") -> DataFrame:
+    """Percentage change of count and mean against the previous bucket; see :func:`revlens.functions.growth`."""
     w = Window.partitionBy(*keys, "period").orderBy("bucket")
     return trend.select(*keys, "period", "bucket", "mean", "count",
-                        growth("mean", F.lag("mean").over(w)).alias("mean_growth"),
-                        growth("count", F.lag("count").over(w)).alias("count_growth"))
+                        growth("mean", F.lag("mean").over(w), on_zero).alias("mean_growth"),
+                        growth("count", F.lag("count").over(w), on_zero).alias("count_growth"))
 
 
 def _sentiment_daily(df: DataFrame, keys) -> DataFrame:
@@ -123,16 +128,21 @@ _SENT_COLS = [s.lower() for s in SENTIMENTS]
 
 def sentiment_trend(df: DataFrame, keys=("app_id",), periods=PERIODS) -> DataFrame:
     """Positive, neutral and negative counts per bucket on one shared calendar."""
+    return sentiment_series(_sentiment_daily(df, keys), keys, periods)
+
+
+def sentiment_series(daily: DataFrame, keys=("app_id",), periods=PERIODS) -> DataFrame:
+    """:func:`sentiment_trend` from daily counts named like the sentiments in lower case."""
     keys = list(keys)
-    series = rollup_days(_sentiment_daily(df, keys), keys, _SENT_COLS, periods)
+    series = rollup_days(daily, keys, _SENT_COLS, periods)
     return gap_fill(series, keys, _SENT_COLS, periods).select(*keys, "period", "bucket", *_SENT_COLS)
 
 
-def sentiment_growth(trend: DataFrame, keys=("app_id",)) -> DataFrame:
+def sentiment_growth(trend: DataFrame, keys=("app_id",), on_zero: str = "inf") -> DataFrame:
     """Percentage change of each sentiment count against the previous bucket."""
     w = Window.partitionBy(*keys, "period").orderBy("bucket")
     return trend.select(*keys, "period", "bucket", *_SENT_COLS,
-                        *[growth(c, F.lag(c).over(w)).alias(f"{c}_growth") for c in _SENT_COLS])
+                        *[growth(c, F.lag(c).over(w), on_zero).alias(f"{c}_growth") for c in _SENT_COLS])
 
 
 def sentiment_series_align(df: DataFrame, keys=("app_id",), periods=PERIODS) -> DataFrame:

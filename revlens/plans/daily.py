@@ -31,13 +31,16 @@ def known_pairs(history: DataFrame, backfill: DataFrame) -> DataFrame:
     return history.select("review_id", "user_name").unionByName(legacy)
 
 
-def daily_batch(feed: DataFrame, run_date, n: int = 5000) -> DataFrame:
-    """Deliveries fetched on ``run_date``, newest ``n`` rows of each."""
+def fetched_on(feed: DataFrame, run_date) -> DataFrame:
+    """Deliveries fetched on one day."""
     run_date = _dt.date.fromisoformat(run_date) if isinstance(run_date, str) else run_date
     lo = _dt.datetime.combine(run_date, _dt.time(0, 0))
-    day = feed.where((F.col("fetched_at") >= F.lit(lo))
-                     & (F.col("fetched_at") < F.lit(lo + _dt.timedelta(days=1))))
-    return FD.newest_per_delivery(day, n)
+    return feed.where((F.col("fetched_at") >= F.lit(lo)) & (F.col("fetched_at") < F.lit(lo + _dt.timedelta(days=1))))
+
+
+def daily_batch(feed: DataFrame, run_date, n: int = 5000) -> DataFrame:
+    """Deliveries fetched on ``run_date``, newest ``n`` rows of each."""
+    return FD.newest_per_delivery(fetched_on(feed, run_date), n)
 
 
 def enrich_new_rows(new_feed_rows: DataFrame, calls: DataFrame, max_score: int = 3) -> DataFrame:
@@ -56,10 +59,20 @@ def enrich_new_rows(new_feed_rows: DataFrame, calls: DataFrame, max_score: int =
 
 
 def daily_ingest(feed: DataFrame, history: DataFrame, backfill: DataFrame, calls: DataFrame,
-                 run_date="2024-05-01", n: int = 5000) -> DataFrame:
-    """New, enriched rows of one daily run (what the run appends), not yet written."""
-    batch = daily_batch(feed, run_date, n)
-    new = FD.new_review_filter(batch, known_pairs(history, backfill))
+                 run_date="2024-05-01", n: int = 5000, match: str = "id_and_name") -> DataFrame:
+    """New, enriched rows of one daily run (what the run appends), not yet written.
+
+    With ``match="id"`` a review is new if its id was never stored, and it comes
+    once.  The default also drops reviews that share a display name with a
+    re-fetched one.
+    """
+    batch, known = daily_batch(feed, run_date, n), known_pairs(history, backfill)
+    if match == "id":
+        new = FD.first_delivery(FD.new_review_filter_by_id(batch, known))
+    elif match == "id_and_name":
+        new = FD.new_review_filter(batch, known)
+    else:
+        raise ValueError(f"unknown match {match!r}")
     return enrich_new_rows(new, calls)
 
 
@@ -70,16 +83,16 @@ def batch_markers(batch: DataFrame, offset_hours: int = 7) -> DataFrame:
 
 def run_daily_ingest(spark, feed: DataFrame, history_path: str, backfill: DataFrame, calls: DataFrame,
                      freshness_path: str, work_dir: str, run_date="2024-05-01", n: int = 5000,
-                     max_records_per_file: int | None = None) -> DataFrame:
+                     max_records_per_file: int | None = None, match: str = "id_and_name") -> DataFrame:
     """Run one day: stage new rows, append them to the history, then upsert the marker.
 
     Returns the staged new rows.  Running the same day again finds every row
     already stored and appends nothing; the marker is still refreshed.
     """
     history = sinks.read_store(spark, history_path)
-    new_rows = sinks.stage(daily_ingest(feed, history, backfill, calls, run_date, n), f"{work_dir}/new_rows/{uuid.uuid4().hex}")
+    new_rows = sinks.stage(daily_ingest(feed, history, backfill, calls, run_date, n, match), f"{work_dir}/new_rows/{uuid.uuid4().hex}")
     sinks.append_reviews(new_rows, history_path, max_records_per_file)
-    sinks.upsert_freshness(batch_markers(daily_batch(feed, run_date, n)), freshness_path)
+    sinks.upsert_freshness(batch_markers(fetched_on(feed, run_date)), freshness_path)
     return new_rows
 
 
@@ -102,7 +115,7 @@ def run_backfill(spark, backfill: DataFrame, history_path: str) -> DataFrame:
     rows = (L.backfill_to_history(backfill)
             .withColumn("app_id", F.lit(None).cast("string"))
             .select(*HISTORY_COLUMNS))
-    rows.write.mode("append").partitionBy("review_month").parquet(history_path)
+    rows.hint("rebalance", "review_month").write.mode("append").partitionBy("review_month").parquet(history_path)
     return sinks.read_store(spark, history_path)
 
 

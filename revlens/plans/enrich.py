@@ -15,9 +15,15 @@ from revlens.sources import sinks
 
 
 def append_calls(spark: SparkSession, calls: DataFrame, ledger_path: str) -> DataFrame:
-    """Give new calls ids above those of the ledger, append them and return the appended rows."""
-    top = sinks.read_ledger(spark, ledger_path).agg(F.coalesce(F.max("call_id"), F.lit(0))).first()[0]
+    """Give new calls ids above those of the ledger, append them and return the appended rows.
+
+    Calls that the ledger holds already, because a run was stopped after appending
+    them, are left out.
+    """
+    ledger = sinks.read_ledger(spark, ledger_path)
+    top = ledger.agg(F.coalesce(F.max("call_id"), F.lit(0))).first()[0]
     staged = sinks.stage(calls, new_work_dir(spark, "model_calls"))
+    staged = staged.join(ledger, ["review_id", "task", "phase", "call_no", "requested_at"], "left_anti")
     if staged.limit(1).count():
         (staged.withColumn("call_id", F.lit(top + 1) + F.monotonically_increasing_id())
          .select(*STORED_CALLS.fieldNames()).write.mode("append").parquet(ledger_path))

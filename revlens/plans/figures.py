@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.functions import sentiment
+from revlens.functions import round_half_even, sentiment
 from revlens.operators import feed as FD
 from revlens.schema import SENTIMENTS, TOPICS
 from revlens.session import new_work_dir
@@ -35,12 +35,12 @@ def counted_as(rows: DataFrame) -> DataFrame:
                        "score", "topic", "last_fetched_at")
 
 
-def daily_figures(counted: DataFrame, weight: str | None = None) -> DataFrame:
-    """Figures per app and day; ``weight`` names a column of 1 and -1 for rows to add and take away."""
+def daily_figures(counted: DataFrame, weight: str | None = None, keys=("app_id",)) -> DataFrame:
+    """Figures per app (or other ``keys``) and day; ``weight`` names a column of 1 and -1 for rows to add and take away."""
     w = F.col(weight) if weight else F.lit(1)
     total = lambda condition: F.coalesce(F.sum(F.when(condition, w)), F.lit(0)).cast("bigint")
     mood = sentiment("score")
-    return counted.groupBy("app_id", "day").agg(
+    return counted.groupBy(*keys, "day").agg(
         total(F.lit(True)).alias("reviews"), total(F.col("has_text")).alias("with_text"),
         total(F.col("score").isNotNull()).alias("scored"),
         F.coalesce(F.sum(F.col("score") * w), F.lit(0)).cast("bigint").alias("score_sum"),
@@ -83,18 +83,7 @@ def refresh_figures(spark: SparkSession, deliveries: DataFrame, folder: str, ver
     return sinks.read_version(spark, f"{folder}/figures", STORED_FIGURES, version)
 
 
-def app_summary(figures: DataFrame, start=None, end=None) -> DataFrame:
-    """Reviews, mean rating and shares per app over a range of days, from the stored figures alone.
-
-    Shares are percentages: of sentiments among all reviews, of topics among those
-    with one of the six topics (null if there are none).
-    """
-    if start is not None:
-        figures = figures.where(F.col("day") >= F.lit(start).cast("date"))
-    if end is not None:
-        figures = figures.where(F.col("day") <= F.lit(end).cast("date"))
-    totals = figures.groupBy("app_id").agg(*[F.sum(f).alias(f) for f in FIGURES])
-    topics = sum((F.col(n) for n in TOPIC_FIGURES.values()), F.lit(0))
-    share = lambda name, whole: F.try_divide(F.col(name) * 100.0, whole).alias(f"{name}_share")
-    return totals.select("app_id", "reviews", F.try_divide("score_sum", "scored").alias("mean_score"),
-                         *[share(s.lower(), F.col("reviews")) for s in SENTIMENTS], *[share(n, topics) for n in TOPIC_FIGURES.values()])
+def totals(figures: DataFrame, keys=("app_id",)) -> DataFrame:
+    """The figures of all days together, with ``average_rating``."""
+    mean = F.try_divide(F.sum("score_sum"), F.sum("scored"))
+    return figures.groupBy(*keys).agg(*[F.sum(f).alias(f) for f in FIGURES], round_half_even(mean, 2).alias("average_rating"))

@@ -263,6 +263,11 @@ def lost_review_audit(spark, root):
     return FD.lost_review_audit(batch_rows(t), stored_pairs(t))
 
 
+def reply_effect(spark, root):
+    """How ratings change after developer replies, per app."""
+    return FD.reply_effect(_t(spark, root).feed())
+
+
 def newest_reviews(spark, root, n=5000):
     return FD.newest_reviews(_t(spark, root).feed(), n)
 
@@ -326,7 +331,8 @@ def enrichment_join(spark, root):
     """New reviews of the batch with their translation and topic from the call ledger."""
     t = _t(spark, root)
     left = unseen_batch(t).select(F.col("reviewId").alias("review_id"), "score", "fetched_at")
-    return E.attach_enrichment(left, E.enrichment_outcomes(t.model_calls()))
+    wanted = left.where("score <= 3").select("review_id").distinct()
+    return E.attach_enrichment(left, E.enrichment_outcomes(t.model_calls().join(wanted, "review_id", "left_semi")))
 
 
 # --- complaints ------------------------------------------------------------

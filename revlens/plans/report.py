@@ -1,9 +1,9 @@
 """Every dashboard figure for one date range and period.
 
 Scorecards, the gap-filled rating and sentiment trends with growth, the
-sentiment and topic shares, and the newest reviews per topic.  Each figure
-scans only its own columns of the range's months, and only the newest reviews
-read texts, so nothing has to be cached.
+sentiment and topic shares, and the newest reviews per topic.  All but the
+newest reviews follow from one small table of daily figures: stored ones (see
+:mod:`revlens.plans.figures`), or else counted from the range's reviews.
 """
 
 from __future__ import annotations
@@ -14,39 +14,50 @@ from pyspark.sql import functions as F
 from revlens.operators import scorecards as SC
 from revlens.operators import selection as SEL
 from revlens.operators import timeseries as TS
+from revlens.plans import figures as G
+from revlens.schema import SENTIMENTS, TOPICS
 
 
 def review_report(history: DataFrame, app_info: DataFrame, period: str, start, end,
                   language: str = "original", n: int | None = None, dedupe: bool = False,
-                  keys=("app_id",)) -> dict[str, DataFrame]:
+                  keys=("app_id",), stored_figures: DataFrame | None = None) -> dict[str, DataFrame]:
     """All figures of the dashboard as a dict of DataFrames.
 
     ``n`` rows per topic default to the largest of the first four topic
-    counts capped at 100, per app.
+    counts capped at 100, per app.  With ``stored_figures`` only the newest
+    reviews are read from ``history``.
     """
     rows = SEL.review_range_scan(history, start, end, spill_days=1)
     if dedupe:
         rows = rows.distinct()
-    trend = TS.rating_trend(rows, keys, periods=(period,))
-    sentiments = TS.sentiment_trend(rows, keys, periods=(period,))
+    if stored_figures is None:
+        counted = rows.select(*keys, F.to_date("reviewed_at").alias("day"), F.col("content_original").isNotNull().alias("has_text"),
+                              "score", "topic")
+        daily = G.daily_figures(counted, keys=keys)
+    else:
+        lo, hi = SEL.range_bounds(start, end, 1)
+        daily = stored_figures.where(F.col("day").between(F.lit(lo).cast("date"), F.lit(hi).cast("date")))
+    measured = daily.withColumnsRenamed({"with_text": "n_text", "scored": "n_score"})
+    trend = TS.rating_series(measured, keys, periods=(period,))
+    sentiments = TS.sentiment_series(daily, keys, periods=(period,))
+    total = G.totals(daily, keys)
+    listed = rows
     if language == "english":
         listed = rows.withColumn("content_original", SEL.clean_translation("content_english"))
-    else:
-        listed = rows
     if n is None:
-        bounds = SC.topic_row_bounds(rows, keys)
-        top = SC.topic_top_n(listed, 100, keys).join(bounds.select(*keys, "default_rows"), list(keys))
-        top = top.where(F.col("rank") <= F.col("default_rows")).drop("default_rows")
+        largest = F.greatest(*[G.TOPIC_FIGURES[t] for t in TOPICS[:4]])
+        top = SC.topic_top_n(listed, 100, keys).join(total.select(*keys, largest.alias("_largest")), list(keys))
+        top = top.where(F.col("rank") <= F.col("_largest")).drop("_largest")
     else:
         top = SC.topic_top_n(listed, n, keys)
     return {
-        "average_rating": SC.average_rating(rows, keys),
-        "total_reviews": SC.total_reviews(rows, keys),
-        "scorecard": SC.report_scorecard(rows, SC.app_info_latest(app_info)),
+        "average_rating": total.select(*keys, "average_rating", "scored"),
+        "total_reviews": total.select(*keys, F.col("reviews").alias("total_reviews"), F.format_number("reviews", 0).alias("label")),
+        "scorecard": SC.scorecard_of(total.withColumnRenamed("reviews", "total_reviews"), SC.app_info_latest(app_info)),
         "rating_growth": TS.rating_growth(trend, keys),
         "sentiment_growth": TS.sentiment_growth(sentiments, keys),
-        "sentiment_share": SC.sentiment_share(rows, keys),
-        "topic_share": SC.topic_share(rows, keys),
+        "sentiment_share": SC.sentiment_shares(total.select(*keys, *[F.col(s.lower()).alias(s) for s in SENTIMENTS]), keys),
+        "topic_share": SC.topic_shares(total.select(*keys, *[F.col(c).alias(t) for t, c in G.TOPIC_FIGURES.items()]), keys),
         "topic_top_n": top,
     }
 

@@ -113,3 +113,38 @@ def store_first_deliveries(spark: SparkSession, deliveries: DataFrame, history_p
         kept = (sinks.read_stored(spark, history_path).where(F.col("review_month").isin(months))
                 .join(late.select("review_id"), "review_id", "left_anti"))
         sinks.rewrite_months(kept.unionByName(late.drop("_fetched", "_months")), months, history_path)
+
+
+def run_enrichment_catch_up(spark: SparkSession, history_path: str, ledger_path: str, journal: str, backend: Callable[[], Callable],
+                            partitions: int | None = None) -> DataFrame:
+    """Ask a model again where stored low-rated reviews lack a usable translation or topic, and return the history.
+
+    Rows are judged one by one.  An answer replaces what was stored; a row that got
+    none stays as it is.  Only months with such rows are rewritten.  Every call is
+    appended to the ledger.  ``journal`` is this run's own folder: a run that was
+    stopped goes on with it, a later one asks anew with another.
+    """
+    sinks.finish_rewrites(spark, history_path)
+    history, due = sinks.read_stored(spark, history_path), M.unusable()
+    calls = M.call_model(M.enrichment_requests(history, due=due), backend, journal, partitions)
+    calls = sinks.stage(calls, new_work_dir(spark, "catch_up_calls"))
+    append_calls(spark, calls, ledger_path)
+
+    # One review may have rows with different texts, so answers go by review and text.
+    about = lambda digest: F.concat_ws(" ", "review_id", digest)
+    outcomes = E.enrichment_outcomes(calls.withColumn("call_id", F.lit(0)).withColumn("review_id", about("text_digest")))
+    answers = sinks.stage(outcomes.select(
+        F.col("review_id").alias("_about"), F.when(F.col("translate_status") != "fallback", F.col("content_english")).alias("_translate"),
+        F.when(F.col("topic_status") == "ok", F.col("topic")).alias("_topic")), new_work_dir(spark, "catch_up_answers"))
+
+    def changed(rows: DataFrame) -> DataFrame:
+        """The answers that each row takes over, as ``_translate`` and ``_topic``; null for none."""
+        rows = rows.withColumn("_about", F.when(F.col("score") <= 3, about(M.text_digest("content_original"))))
+        return rows.join(answers, "_about", "left").withColumns({f"_{t}": F.when(is_due, F.col(f"_{t}")) for t, is_due in due.items()})
+
+    months = changed(history).where("_translate IS NOT NULL OR _topic IS NOT NULL").select("review_month").distinct()
+    months = [m for (m,) in months.collect()]
+    rows = changed(history.where(F.col("review_month").isin(months))).withColumns({
+        "content_english": F.coalesce("_translate", "content_english"), "topic": F.coalesce("_topic", "topic")})
+    sinks.rewrite_months(rows.select(*history.columns), months, history_path)
+    return sinks.read_store(spark, history_path)

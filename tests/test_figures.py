@@ -5,8 +5,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from revlens.operators import feed as FD
-from revlens.operators import scorecards as SC
 from revlens.plans import figures as G
+from revlens.plans.report import report_figures, review_report
 from revlens.schema import HISTORY
 from revlens.sources.tables import Tables
 
@@ -32,11 +32,13 @@ def test_figures_follow_edits_in_any_order_and_repeats(spark, sf001, scratch_dir
         out = G.refresh_figures(spark, batch, scratch_dir, version)
     assert same(out, want)
     assert same(G.refresh_figures(spark, early, scratch_dir, 2), want)  # a run that is repeated
-    summary = G.app_summary(out).first()
-    plain = merged.agg(F.count("*"), F.avg("score")).first()
-    assert (summary.reviews, round(summary.mean_score, 9)) == (plain[0], round(plain[1], 9))
-    shares = {r.sentiment: r for r in SC.sentiment_share(merged).collect()}
-    assert round(summary.positive_share, 2) == round(shares["Positive"][3], 2)
+    # A report from the stored figures equals one counted from the merged reviews.
+    rows = merged.withColumn("review_month", F.trunc(F.to_date("reviewed_at"), "month"))
+    fresh = review_report(rows, t.app_info(), "week", "2024-01-01", "2024-03-31")
+    from_figures = review_report(rows, t.app_info(), "week", "2024-01-01", "2024-03-31", stored_figures=out)
+    assert same(report_figures(from_figures), report_figures(fresh))
+    plans = [f._jdf.queryExecution().optimizedPlan().toString() for n, f in from_figures.items() if n != "topic_top_n"]
+    assert not any("content_original" in p for p in plans)
 
 
 def test_an_edit_moves_a_review_and_empties_its_old_day(spark, scratch_dir):

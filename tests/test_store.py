@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import uuid
 
 import pytest
 from pyspark.sql import functions as F
@@ -118,3 +119,40 @@ def test_rebuild_without_rows(spark, scratch_dir):
     none = lambda schema: spark.createDataFrame([], schema)
     out = store.run_store_rebuild(spark, none(BACKFILL), none(FEED), none(MODEL_CALLS), f"{scratch_dir}/h", f"{scratch_dir}/m")
     assert out.count() == 0 and out.columns == HISTORY.fieldNames()
+
+
+def test_catch_up_answers_only_rows_that_lack_one_and_goes_on_after_a_stop(spark, scratch_dir, monkeypatch):
+    path, made = f"{scratch_dir}/h", f"{scratch_dir}/made"
+    os.mkdir(made)
+    low = dict(score=1, topic="Network", content_english="[EN: x]")
+    same = [review("fine", (1, 1), **low), review("high", (2, 1), score=4)]
+    old = [review("a", (2, 2), text="one", **low | {"content_english": "EN: x"}), review("a", (2, 3), text="two", **low | {"topic": None}),
+           review("b", (3, 1), text=None, score=2)]
+    write(spark, path, same + old)
+
+    def model():
+        """A made-up model that notes each call."""
+        def answer(task, phase, no, prompt):
+            open(f"{made}/{uuid.uuid4().hex}", "w").close()
+            return "[EN: %s]" % prompt.split('"')[1] if task == "translate" else "Topic: Package"
+        return answer
+
+    run = lambda journal="j": store.run_enrichment_catch_up(spark, path, f"{scratch_dir}/ledger", f"{scratch_dir}/{journal}", model)
+    rewrite = sinks.rewrite_months
+
+    def stop(*args):
+        raise RuntimeError("stopped")
+
+    monkeypatch.setattr(sinks, "rewrite_months", stop)
+    with pytest.raises(RuntimeError, match="stopped"):
+        run()
+    monkeypatch.setattr(sinks, "rewrite_months", rewrite)
+    untouched = {f for f in files(path) if "2024-01" in f}
+    got = sorted(map(tuple, run().collect()), key=repr)
+    want = [review("a", (2, 2), text="one", **low | {"content_english": "[EN: one]"}), review("a", (2, 3), text="two", **low | {"topic": "Package"}),
+            review("b", (3, 1), text=None, score=2, topic="Package", content_english="[EN: empty]")]
+    assert got == sorted(same + want, key=repr) and untouched <= files(path)
+    assert len(os.listdir(made)) == 4 == sinks.read_ledger(spark, f"{scratch_dir}/ledger").count()
+    before = files(path)
+    run("later")
+    assert len(os.listdir(made)) == 4 and files(path) == before

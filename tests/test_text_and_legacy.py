@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import (
     clean_translation,
+    growth,
     installs_label,
     is_valid_translation,
     normalize_topic,
@@ -120,3 +121,14 @@ def test_wide_app_view(spark):
     wide = {r["attribute"]: (r["App A"], r["App B"]) for r in SC.app_info_transpose(latest, wide=True).collect()}
     assert wide["score"] == ("4.5", None) and wide["installs"] == ("1.000+", None)
     assert len(SC.app_info_transpose(latest).collect()) == 18
+    alike = SC.app_info_transpose(latest.withColumn("title", F.lit("App A")), wide=True)
+    assert sorted(alike.columns) == ["App A (a)", "App A (b)", "attribute"]
+    assert {r["attribute"]: r["App A (b)"] for r in alike.collect()}["version"] == "2.0"
+
+
+def test_growth_and_topics_with_other_rules_for_odd_values(spark):
+    row = spark.range(1).select(growth(F.lit(3), F.lit(0), "null").alias("g"), growth(F.lit(3), F.lit(2), "null").alias("h"),
+                                growth(F.lit(3), F.lit(0)).alias("i"), normalize_topic(F.lit("[Topic: Login]"), unmatched="Others").alias("t"),
+                                normalize_topic(F.lit("Topic: Package."), unmatched="Others").alias("u"),
+                                normalize_topic(F.lit(None), unmatched="Others").alias("v")).first()
+    assert tuple(row) == (None, 50.0, float("inf"), "Others", "Package", None)

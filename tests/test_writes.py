@@ -98,3 +98,19 @@ def test_quarantine_keeps_every_row(spark, sf001, scratch_dir):
     valid = daily.run_feed_validation(spark, t.feed(), f"{scratch_dir}/q")
     bad = spark.read.parquet(f"{scratch_dir}/q")
     assert valid.count() + bad.count() == t.feed().count()
+
+
+def test_matching_by_id_keeps_new_reviews_with_known_names_once(spark, sf001):
+    t = Tables(spark, sf001)
+    by_id = daily.daily_ingest(t.feed(), t.history(), t.backfill(), t.model_calls(), match="id").cache()
+    by_name = daily.daily_ingest(t.feed(), t.history(), t.backfill(), t.model_calls())
+    known = daily.known_pairs(t.history(), t.backfill())
+    assert by_id.count() == by_id.select("review_id").distinct().count() > 0
+    assert by_id.join(known, "review_id").count() == 0
+    assert by_name.join(known, "review_id", "left_anti").join(by_id, "review_id", "left_anti").count() == 0
+
+
+def test_appends_write_few_files_per_month(spark, sf001, scratch_dir):
+    t = Tables(spark, sf001)
+    sinks.append_reviews(t.history().repartition(16), f"{scratch_dir}/h")
+    assert len(_data_files(f"{scratch_dir}/h")) == t.history().select("review_month").distinct().count()

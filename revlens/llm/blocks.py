@@ -17,6 +17,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -204,28 +205,51 @@ def shared_keys(keys: Callable[[Block], tuple[np.ndarray, np.ndarray]], buckets:
 
 
 def exchange(blocks: DataFrame, question: Callable[[Block, dict], Iterable[tuple[int, bytes]]],
-             answer: Callable[[list[bytes]], list[bytes]], name: str) -> DataFrame:
+             answer: Callable[[list[bytes]], list[bytes]], name: str, letter_bytes: int = 32 << 20) -> DataFrame:
     """Put every block's questions to their buckets and add the answers as column ``name``.
 
     ``question(block, row)`` gives (bucket, message) pairs in ascending bucket
     order; ``answer(messages)`` sees all messages of one bucket and gives one
     reply for each.  The new column lists a block's replies in bucket order; it
     is null for a block that asked nothing.
+
+    Messages of one task travel together: a row holds all that about
+    ``letter_bytes`` of them have for one bucket, and so do the rows that come back.
     """
     def asked(batches):
+        task, n, held, size = TaskContext.get().partitionId(), 0, {}, 0
+
+        def letters():
+            return pa.RecordBatch.from_pydict({
+                "bucket": pa.array(list(held), pa.int64()), "sender": pa.array([(task << 32) + n] * len(held), pa.int64()),
+                "blocks": pa.array([[block for block, _ in sent] for sent in held.values()], pa.list_(pa.int64())),
+                "messages": pa.array([[m for _, m in sent] for sent in held.values()], pa.list_(pa.binary()))})
+
         for block, row in unpack(batches):
-            sent = list(question(block, row))
-            if sent:
-                yield pa.RecordBatch.from_pydict({
-                    "bucket": pa.array([b for b, _ in sent], pa.int64()),
-                    "block": pa.array([row["block"]] * len(sent), pa.int64()), "message": [m for _, m in sent]})
+            for bucket, message in question(block, row):
+                held.setdefault(bucket, []).append((row["block"], message))
+                size += len(message)
+            if size >= letter_bytes:
+                yield letters()
+                n, held, size = n + 1, {}, 0
+        if held:
+            yield letters()
 
     def answered(group: pa.Table) -> pa.Table:
-        replies = answer(group.column("message").to_pylist())
-        return pa.table({"bucket": group.column("bucket"), "block": group.column("block"),
-                         "reply": pa.array(replies, pa.binary())})
-
-    replies = (blocks.mapInArrow(asked, "bucket long, block long, message binary")
-               .groupBy("bucket").applyInArrow(answered, "bucket long, block long, reply binary")
-               .groupBy("block").agg(F.array_sort(F.collect_list(F.struct("bucket", "reply")))["reply"].alias(name)))
+        sent = group.column("messages").combine_chunks()
+        replies = answer(sent.flatten().to_pylist())
+        ends = pa.array(np.cumsum([0, *pc.list_value_length(sent).to_pylist()]).astype(np.int32))
+        return group.drop_columns(["messages"]).append_column(
+            "replies", pa.ListArray.from_arrays(ends, pa.array(replies, pa.binary())))
+
+    def opened(group: pa.Table) -> pa.Table:
+        replies: dict[int, list[bytes]] = {}
+        for row in group.sort_by("bucket").select(["blocks", "replies"]).to_pylist():
+            for block, reply in zip(row["blocks"], row["replies"]):
+                replies.setdefault(block, []).append(reply)
+        return pa.table({"block": pa.array(list(replies), pa.int64()), name: pa.array(list(replies.values()), pa.list_(pa.binary()))})
+
+    replies = (blocks.mapInArrow(asked, "bucket long, sender long, blocks array<long>, messages array<binary>")
+               .groupBy("bucket").applyInArrow(answered, "bucket long, sender long, blocks array<long>, replies array<binary>")
+               .groupBy("sender").applyInArrow(opened, f"block long, {name} array<binary>"))
     return blocks.join(replies.checkpoint(), "block", "left")

@@ -1,16 +1,23 @@
 """Find licence notices in documents, by their names and by MinHash over text windows.
 
-Short notices differ only in a name or a version, so they must stand word for
-word.  A longer notice is a set of word pairs.  Documents are read in overlapping windows about
-twice as long as the notices looked for, so that any notice lies wholly in one.
-A window and a notice become candidates if one of many MinHash values agrees; the
-share of the notice's pairs that the window has then decides.  A licence has
-several notices: file headers, short phrasings, titles, links and permission texts.
+The templates are the paragraphs of licence texts (folder ``license_texts``, a file
+per SPDX identifier), as far as no other of these texts has them too.  A template is
+a set of word pairs.  Documents are read in overlapping windows about twice as long
+as the templates looked for, so that any copy lies wholly in one.  A window and a
+template become candidates if one of many MinHash values agrees; the share of the
+template's pairs that the window has then decides, so reworded and shortened copies
+are found too.
+
+Names, links and short phrasings differ only in a word or a version, so they must
+stand word for word.
 """
 
 from __future__ import annotations
 
+import functools
+import re
 from collections.abc import Mapping, Sequence as Listed
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -143,6 +150,29 @@ def word_pairs(block: Block) -> tuple[np.ndarray, np.ndarray]:
     return Sequence(Sequence(BYTE_VALUES[plain.data]).spans(start, stop)).spans(at, at + 2), doc[at]
 
 
+def _pairs_of(text: str) -> np.ndarray:
+    """Hashes of a text's word pairs, in order."""
+    body = np.frombuffer(text.encode(), np.uint8)
+    return word_pairs(Block(np.zeros(1, np.int64), np.array([len(body)]), body))[0]
+
+
+@functools.cache
+def all_notices(share: float = 0.8) -> dict[str, list[str]]:
+    """Phrasings and distinctive paragraphs by SPDX identifier.
+
+    A paragraph of which another licence's text has ``share`` or more doesn't tell the two apart.
+    """
+    texts = {p.stem: p.read_text() for p in sorted((Path(__file__).parent / "license_texts").glob("*.txt"))}
+    known = {name: _pairs_of(text) for name, text in texts.items()}
+    out = {name: list(phrases) for name, phrases in ALL.items()}
+    for name, text in texts.items():
+        for paragraph in re.split(r"\n\s*\n", text):
+            pairs = np.unique(_pairs_of(paragraph))
+            if len(pairs) >= LONG and all(np.isin(pairs, p).mean() < share for other, p in known.items() if other != name):
+                out.setdefault(name, []).append(paragraph)
+    return out
+
+
 class Notices:
     """Long notices by the power of two that holds their pairs, with the MinHash values of each; short ones by hash."""
 
@@ -152,8 +182,7 @@ class Notices:
         short: dict[int, dict[int, int]] = {}
         for name, texts in notices.items():
             for k, text in enumerate([texts] if isinstance(texts, str) else texts):
-                body = np.frombuffer(text.encode(), np.uint8)
-                pairs = word_pairs(Block(np.zeros(1, np.int64), np.array([len(body)]), body))[0]
+                pairs = _pairs_of(text)
                 if not len(pairs):
                     raise ValueError(f"the notice {text!r} of {name} has fewer than two words")
                 i = len(self.names)
@@ -172,6 +201,10 @@ class Notices:
             table[hashes & np.uint64(0xFFFF)] = True
             self.short.append((size, hashes, np.array([keys[h] for h in hashes.tolist()]), table))
         self.least = np.array([[(p * f).min() for f in _FACTORS] for p in self.pairs])
+        # Most pairs of a text are in no template; a table rules windows out that have too few others.
+        self.table = np.zeros(1 << 20, bool)
+        for i in sum(self.sizes.values(), []):
+            self.table[self.pairs[i] & np.uint64((1 << 20) - 1)] = True
 
     def search(self, pairs: np.ndarray, doc: np.ndarray, share: float) -> dict[tuple[int, int], float]:
         """Share of a notice's pairs that a window has, for each (text, notice) at or over ``share``."""
@@ -186,25 +219,22 @@ class Notices:
             place = np.minimum(np.searchsorted(hashes, here[at]), len(hashes) - 1)
             right = hashes[place] == here[at]
             found.update(dict.fromkeys(zip(doc[at[right]].tolist(), own[place[right]].tolist()), 1.0))
+        known = np.append(0, np.cumsum(self.table[pairs & np.uint64((1 << 20) - 1)]))
         place = np.arange(len(pairs)) - np.searchsorted(doc, doc)
-        steps = {size: np.flatnonzero(place % size == 0) for size in self.sizes}
-        near = {(size, i): np.zeros(len(steps[size]), bool) for size, own in self.sizes.items() for i in own}
-        for k, factor in enumerate(_FACTORS):
-            values = pairs * factor
-            for size, begin in steps.items():
-                least = np.minimum.reduceat(values, begin)
-                for i in self.sizes[size]:
-                    near[size, i] |= least == self.least[i, k]
-        for (size, i), hit in near.items():
-            begin = np.append(steps[size], len(pairs))
-            # A window is a step and the next one of the same text; either may have agreed.
-            for s in sorted({w for h in np.flatnonzero(hit).tolist() for w in (h - 1, h) if w >= 0}):
-                end = begin[min(s + 2, len(begin) - 1)]
-                window = pairs[begin[s]:end][doc[begin[s]:end] == doc[begin[s]]]
-                has = float(np.isin(self.pairs[i], window).mean())
-                key = (int(doc[begin[s]]), i)
-                if has >= share and has > found.get(key, 0):
-                    found[key] = has
+        for size, own in self.sizes.items():
+            begin = np.append(np.flatnonzero(place % size == 0), len(pairs))
+            # A window is a step and the next one of the same text.
+            end = np.append(begin[2:], len(pairs))
+            end = np.where(doc[np.minimum(begin[1:], len(doc) - 1)] == doc[begin[:-1]], end, begin[1:])
+            smallest = min(len(self.pairs[i]) for i in own)
+            for w in np.flatnonzero(known[end] - known[begin[:-1]] >= share * smallest):
+                window = pairs[begin[w]:end[w]]
+                least = (window[:, None] * _FACTORS).min(0)
+                for i in np.array(own)[(self.least[own] == least).any(1)].tolist():
+                    has = float(np.isin(self.pairs[i], window).mean())
+                    key = (int(doc[begin[w]]), i)
+                    if has >= share and has > found.get(key, 0):
+                        found[key] = has
         return found
 
     def licenses(self, found: dict[int, float]) -> dict[str, float]:
@@ -218,15 +248,18 @@ class Notices:
         return dict(sorted(out.items()))
 
 
-def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Listed[str]] = ALL, share: float = 0.8, id_col: str = "doc_id",
+def scan_licenses(docs: DataFrame, notices: Mapping[str, str | Listed[str]] | None = None, share: float = 0.8, id_col: str = "doc_id",
                   text_col: str = "text") -> DataFrame:
     """Which licences each document has notices of.
 
-    Returns ``doc_id``, ``licenses`` (names in order) and ``shares`` (of a
-    notice's word pairs, ``share`` at least; the best notice of each licence).  Case, marks and line breaks don't
-    count.  Notices of up to 16 words must stand word for word.  Documents without a notice, or without text, have empty lists.
+    ``notices`` are texts by licence; those of :func:`all_notices` if not given.
+    Returns ``doc_id``, ``licenses`` (names in order) and ``shares`` (of a notice's
+    word pairs, ``share`` at least; the best notice of each licence).  Case, marks
+    and line breaks don't count.  Notices of up to 16 words must stand word for word.
+    Documents without a notice, or without text, have empty lists.  Each row is
+    searched by itself, so a document stored twice has two equal rows.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(Notices(notices))
+    sent = docs.sparkSession.sparkContext.broadcast(Notices(all_notices(share) if notices is None else notices))
 
     def scanned(batches):
         for block in text_blocks(batches):

@@ -93,6 +93,27 @@ def _array(column: pa.Array) -> np.ndarray:
     return np.frombuffer(b"".join(column.to_pylist()), np.uint32).reshape(-1, HASHES)
 
 
+def comparisons(placed: DataFrame, chunk: int) -> DataFrame:
+    """The parts that members of buckets belong to, and those that each is compared ``with``.
+
+    Buckets whose members (``bucket``, ``band``, ``doc_id``) are all in one
+    ``component`` are left out.  In others, members of the largest component are only
+    compared with strays, so a few strays don't have a large group compared with itself.
+    """
+    parties = placed.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    split = (parties.groupBy("bucket").agg(F.max(F.struct("size", "component")).alias("main"), F.sum("size").alias("n"), F.count("*").alias("parties"))
+             .where("parties > 1"))
+    # Members of a bucket's largest component aren't compared with each other, only with strays.
+    main = F.col("component") == F.col("main.component")
+    stray_parts = F.ceil((F.col("n") - F.col("main.size")) / chunk).cast("int")
+    main_parts = F.ceil(F.col("main.size") / chunk).cast("int")
+    draw = F.xxhash64("doc_id")
+    part = F.when(main, stray_parts + F.pmod(draw, main_parts)).otherwise(F.pmod(draw, stray_parts)).cast("int")
+    others = stray_parts + F.when(main, 0).otherwise(main_parts)
+    return (placed.join(split, "bucket").withColumn("part", part).withColumn("with", F.sequence(F.lit(0), others - 1))
+            .select("bucket", "band", "doc_id", "component", "part", "with"))
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, miss: float = 1e-6,
                     id_col: str = "doc_id", text_col: str = "text", chunk: int = 1024) -> DataFrame:
     """The group of each document.
@@ -171,14 +192,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
 
     # Buckets whose sets aren't all in one component yet.
     known = connected_components(links).select(F.col("id").alias("doc_id"), "component").checkpoint()
-    placed = (members.select("doc_id", "band", "bucket", "n").join(known, "doc_id", "left")
+    placed = (members.select("doc_id", "band", "bucket").join(known, "doc_id", "left")
               .withColumn("component", F.coalesce("component", "doc_id")))
-    split = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    parts = F.ceil(F.col("n") / chunk).cast("int")
-    part = F.pmod(F.xxhash64("doc_id"), parts).cast("int")
-    open_sets = (placed.join(split.select("bucket"), "bucket", "left_semi").withColumn("part", part)
-                 .join(full.select("doc_id", "signature", "shingles"), "doc_id")
-                 .withColumn("with", F.explode(F.sequence(F.lit(0), parts - 1)))
+    open_sets = (comparisons(placed, chunk).join(full.select("doc_id", "signature", "shingles"), "doc_id")
+                 .withColumn("with", F.explode("with"))
                  .select("bucket", "band", "doc_id", "component", "signature", "shingles", "part",
                          F.least("part", "with").alias("i"), F.greatest("part", "with").alias("j")))
 

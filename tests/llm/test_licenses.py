@@ -1,4 +1,7 @@
-from revlens.llm.licenses import NOTICES, scan_licenses
+import random
+import re
+
+from revlens.llm.licenses import LONG, NOTICES, all_notices, scan_licenses
 from tests.llm.samples import frame
 
 
@@ -56,3 +59,47 @@ def test_usual_wordings(spark):
     }
     got = {r.doc_id: r.licenses for r in scan_licenses(frame(spark, list(wanted))).collect()}
     assert {text: got[i] for i, text in enumerate(wanted)} == wanted
+
+
+def pairs(text):
+    words = re.sub(r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]", " ", text).lower().split()
+    return list(zip(words, words[1:]))
+
+
+def by_hand(text, notices):
+    """Compare every window of a text with every long notice, and every place with every short one."""
+    found, own = {}, pairs(text)
+    for name, texts in notices.items():
+        for wanted in map(pairs, texts):
+            if len(wanted) < LONG:
+                has = any(own[i:i + len(wanted)] == wanted for i in range(len(own)))
+            else:
+                some = set(wanted)
+                size = 1 << (len(some) - 1).bit_length()
+                has = max((len(some & set(own[i:i + 2 * size])) / len(some) for i in range(0, len(own), size)), default=0)
+            if has >= 0.8:
+                found[name] = max(found.get(name, 0), has)
+    return found
+
+
+def test_same_as_comparing_all_windows_with_reworded_and_cut_paragraphs(spark):
+    rng = random.Random(2)
+    notices = {n: [t for t in texts if len(pairs(t)) >= LONG] for n, texts in all_notices().items() if n not in ("BSD-2-Clause", "0BSD")}
+    notices = {n: texts for n, texts in notices.items() if texts}
+    filler = "the terms of this license and of the software that you may use in a work under the public".split()
+    docs = []
+    for i in range(150):
+        words = rng.choice(rng.choice(list(notices.values()))).split()
+        for _ in range(rng.randint(0, len(words) // 8)):
+            words[rng.randrange(len(words))] = "reworded"
+        cut = rng.randint(0, len(words) // 4)
+        docs.append(" ".join([*rng.choices(filler, k=rng.randint(0, 400)), *words[cut:], *rng.choices(filler, k=rng.randint(0, 90))]))
+    got = {r.doc_id: dict(zip(r.licenses, r.shares)) for r in scan_licenses(frame(spark, docs), notices).collect()}
+    want = {i: by_hand(d, notices) for i, d in enumerate(docs)}
+    assert 40 < sum(map(bool, want.values())) < 140
+    assert {i: {n: round(x, 9) for n, x in g.items()} for i, g in got.items()} == {i: {n: round(x, 9) for n, x in g.items()} for i, g in want.items()}
+
+
+def test_repeated_rows(spark):
+    rows = [(1, "SPDX-License-Identifier: MIT"), (1, "SPDX-License-Identifier: MIT"), (1, "none")]
+    assert sorted(r.licenses for r in scan_licenses(frame(spark, rows)).collect()) == [[], ["MIT"], ["MIT"]]

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 
 from revlens.llm.components import connected_components
-from revlens.llm.near_duplicates import HASHES, _across, least_matches, near_duplicates
+from revlens.llm.near_duplicates import HASHES, _across, comparisons, least_matches, near_duplicates
 from tests.llm.samples import frame, passages
 
 
@@ -65,6 +65,15 @@ def test_sets_whose_hashes_agree_in_half_their_bits_are_not_linked():
     assert _across(group, least_matches(0.8, 1e-6), 0.8).to_pylist() == [{"a": 3, "b": 1}]
 
 
+def test_strays_do_not_have_a_large_group_compared_with_itself(spark):
+    rows = [(1, 0, i, 0) for i in range(20000)] + [(1, 0, 10**6 + i, 10**6 + i) for i in range(5)] + [(2, 0, i, 0) for i in range(50)]
+    got = comparisons(spark.createDataFrame(rows, "bucket long, band int, doc_id long, component long"), 1000).collect()
+    assert {r.bucket for r in got} == {1} and sum(len(r["with"]) for r in got) == 20000 + 5 * 21
+    where = {r.doc_id: (r.part, set(r["with"])) for r in got}
+    stray = where[10**6]
+    assert all(stray[0] in w and p in stray[1] for p, w in where.values())
+
+
 def test_no_documents(spark):
     assert near_duplicates(frame(spark, []).limit(0)).collect() == []
 

@@ -108,8 +108,9 @@ def comparisons(placed: DataFrame, chunk: int) -> DataFrame:
     stray_parts = F.ceil((F.col("n") - F.col("main.size")) / chunk).cast("int")
     main_parts = F.ceil(F.col("main.size") / chunk).cast("int")
     draw = F.xxhash64("doc_id")
-    part = F.when(main, stray_parts + F.pmod(draw, main_parts)).otherwise(F.pmod(draw, stray_parts)).cast("int")
-    others = stray_parts + F.when(main, 0).otherwise(main_parts)
+    small = F.col("n") <= chunk  # one part, and so one copy of each member
+    part = F.when(small, 0).when(main, stray_parts + F.pmod(draw, main_parts)).otherwise(F.pmod(draw, stray_parts)).cast("int")
+    others = F.when(small, 1).otherwise(stray_parts + F.when(main, 0).otherwise(main_parts))
     return (placed.join(split, "bucket").withColumn("part", part).withColumn("with", F.sequence(F.lit(0), others - 1))
             .select("bucket", "band", "doc_id", "component", "part", "with"))
 

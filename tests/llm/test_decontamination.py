@@ -1,9 +1,11 @@
 import random
 
+import numpy as np
 import pytest
 
-from revlens.llm.decontamination import MASKS, find_leaks
-from tests.llm.samples import frame
+from revlens.llm.blocks import Block
+from revlens.llm.decontamination import MASKS, find_leaks, plain_words
+from tests.llm.samples import frame, passages
 
 
 def words(rng, n):
@@ -19,6 +21,13 @@ def test_masks_see_past_any_replaced_word():
         assert any(all(m[j] == "0" or at + j != gone for j in range(len(m))) for m in MASKS for at in range(14 - len(m)))
 
 
+def test_words_hash_alike_however_many_at_once():
+    texts = [(t or "").encode() for t in passages()]
+    block = Block(np.arange(len(texts)), np.cumsum([len(t) for t in texts]), np.frombuffer(b"".join(texts), np.uint8))
+    for some, all_at_once in zip(plain_words(block, at_once=7), plain_words(block)):
+        assert some.tolist() == all_at_once.tolist()
+
+
 @pytest.mark.parametrize("slice_bytes", [8 << 20, 600])
 def test_finds_passages_with_replaced_words_and_no_others(spark, slice_bytes):
     rng = random.Random(4)

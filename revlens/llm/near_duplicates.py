@@ -146,12 +146,14 @@ def near_duplicates(docs: DataFrame, words: int = 5, similarity: float = 0.8, mi
                 "doc_id": pa.array(block.ids), "n_shingles": pa.array(size), "s": pa.array(marks[:, 0], pa.int64()),
                 "t": pa.array(marks[:, 1], pa.int64()), "signature": pa.array(signature, pa.binary())})
 
-    rows = texts.mapInArrow(signed, "doc_id long, n_shingles long, s long, t long, signature binary").checkpoint()
+    # The buckets of a signature take less than half of its room.
+    buckets = F.expr(f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(b, substring(signature, b * {4 * ROWS} + 1, {4 * ROWS})))")
+    rows = (texts.mapInArrow(signed, "doc_id long, n_shingles long, s long, t long, signature binary")
+            .select("doc_id", "n_shingles", "s", "t", buckets.alias("buckets")).checkpoint())
     equal = rows.where("s IS NOT NULL").groupBy("s", "t").agg(F.min("doc_id").alias("doc_id"))
-    sets = rows.select("doc_id", "s", "t", "signature").join(equal, ["doc_id", "s", "t"], "left_semi")
+    sets = rows.select("doc_id", "s", "t", "buckets").join(equal, ["doc_id", "s", "t"], "left_semi")
 
-    band = F.expr(f"transform(sequence(0, {BANDS - 1}), b -> xxhash64(b, substring(signature, b * {4 * ROWS} + 1, {4 * ROWS})))")
-    banded = sets.select("doc_id", F.posexplode(band).alias("band", "bucket"))
+    banded = sets.select("doc_id", F.posexplode("buckets").alias("band", "bucket"))
     shared = banded.groupBy("bucket").agg(F.min("doc_id").alias("pivot"), F.count("*").alias("n")).where("n > 1")
     members = banded.join(shared, "bucket").checkpoint()
 

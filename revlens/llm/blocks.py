@@ -61,9 +61,16 @@ class Block:
         stop = np.flatnonzero(word[:-1] & (edge | ~word[1:]))
         return start, stop
 
-    def word_hashes(self, start: np.ndarray, stop: np.ndarray, lower: bool = False) -> np.ndarray:
-        data = LOWER[self.data] if lower else self.data
-        return Sequence(BYTE_VALUES[data]).spans(start, stop)
+    def word_hashes(self, start: np.ndarray, stop: np.ndarray, lower: bool = False, at_once: int = 1 << 15) -> np.ndarray:
+        """Hash of each word.
+
+        Hashing takes many times the memory of its text, so ``at_once`` words are hashed at a time.
+        """
+        data, hashes = LOWER[self.data] if lower else self.data, np.empty(len(start), np.uint64)
+        for i in range(0, len(start), at_once):
+            a, b = start[i:i + at_once], stop[i:i + at_once]
+            hashes[i:i + at_once] = Sequence(BYTE_VALUES[data[a[0]:b[-1]]]).spans(a - a[0], b - a[0])
+        return hashes
 
     def counts(self, marks: np.ndarray) -> np.ndarray:
         """How many marked bytes each document has."""

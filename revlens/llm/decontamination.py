@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from revlens.llm.blocks import LOWER, Block, select_texts, text_blocks
-from revlens.llm.hashing import BYTE_VALUES, Sequence, mix
+from revlens.llm.hashing import mix
 from revlens.llm.shared_slices import read_slices, write_slices
 
 #: Positions that count, of the words from one place on.
@@ -29,18 +29,11 @@ _PLAIN = LOWER.copy()
 _PLAIN[[b for b in range(128) if not chr(b).isalnum()]] = 32
 
 
-def plain_words(block: Block, at_once: int = 1 << 17) -> tuple[np.ndarray, np.ndarray]:
-    """Hash and text index of each word, without case and marks.
-
-    Hashing takes many times the memory of its text, so ``at_once`` words are hashed at a time.
-    """
+def plain_words(block: Block, at_once: int = 1 << 15) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and text index of each word, without case and marks; ``at_once`` words are hashed at a time."""
     plain = Block(block.ids, block.ends, _PLAIN[block.data])
     start, stop = plain.words()
-    hashes = np.empty(len(start), np.uint64)
-    for i in range(0, len(start), at_once):
-        a, b = start[i:i + at_once], stop[i:i + at_once]
-        hashes[i:i + at_once] = Sequence(BYTE_VALUES[plain.data[a[0]:b[-1]]]).spans(a - a[0], b - a[0])
-    return hashes, plain.doc_of(start)
+    return plain.word_hashes(start, stop, at_once=at_once), plain.doc_of(start)
 
 
 def seeds(words: np.ndarray, owner: np.ndarray, mask: str) -> tuple[np.ndarray, np.ndarray]:

@@ -153,7 +153,10 @@ def word_encoder(file: str) -> WordEncoder:
     return WordEncoder(file)
 
 
-def encoded(batches, file: str, end_id: int, block_bytes: int = 4 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """(document ids, all token ids, where each document's end) for blocks of (doc_id, text) batches."""
+def encoded(batches, file: str, end_id: int, block_bytes: int = 1 << 20) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """(document ids, all token ids, where each document's end) for blocks of (doc_id, text) batches.
+
+    Encoding takes about fifty times the memory of a block, and a worker keeps much of it for its later tasks.
+    """
     for block in text_blocks(batches, block_bytes):
         yield block.ids, *word_encoder(file).encode(block, end_id)

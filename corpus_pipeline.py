@@ -21,7 +21,10 @@ from revlens.session import new_work_dir
 
 
 def identify(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents without any text in a language, and fill in ``lang``, if there is such a column, where it is null."""
+    """Drop documents that are in none of the languages that ``lang`` names, and fill it in where it is null.
+
+    Without such a column, or without a value in it, only documents without a letter go.
+    """
     return drop_unidentified(docs, train_language_model(docs) if "lang" in docs.columns else None)
 
 

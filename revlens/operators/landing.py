@@ -33,13 +33,20 @@ def _field(json: Column, field: T.StructField) -> tuple[Column, Column]:
     return value.alias(field.name), (kind == "VOID") | fits
 
 
+def is_blank(line: str = "line") -> Column:
+    """Whether a line is null or white space only."""
+    return F.coalesce(strip_whitespace(line), F.lit("")) == ""
+
+
 def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     """The feed's columns of each line, and ``status``: good, blank or bad.
 
     Missing keys and JSON nulls are null, other keys are ignored.  Lines of white
     space, and null ones, are blank.  Lines that are cut off, hold anything but one
     object, name a key twice, or have a value that doesn't fit its column are bad.
-    Columns other than the feed's are kept.
+    Columns other than the feed's are kept.  Drop blank lines before, by
+    :func:`is_blank`: Spark moves a filter on ``status`` in front of the parser, and
+    then parses a line again for each column.
     """
     text = F.col(line)
     # Only a single value makes both of these valid JSON.
@@ -50,6 +57,6 @@ def parse_feed_lines(lines: DataFrame, line: str = "line") -> DataFrame:
     good = F.schema_of_variant(F.try_variant_get("_json", "$.line", "variant")).startswith("OBJECT")
     for fit in fits:
         good = good & fit
-    status = (F.when(F.coalesce(strip_whitespace(text), F.lit("")) == "", "blank")
+    status = (F.when(is_blank(line), "blank")
               .when(good, "good").otherwise("bad"))
     return parsed.select("*", *values, status.alias("status")).drop("_json")

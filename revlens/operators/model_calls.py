@@ -177,8 +177,9 @@ def call_model(requests: DataFrame, backend: Callable[[], Callable], journal: st
             return _walk(attempt, task, max_errors, max_repair)
 
         for batch in batches:
-            for request in batch.to_pylist():
-                yield pa.RecordBatch.from_pylist(list(answered(**request)), schema)
+            # A batch for each request would take longer than its calls' journal.
+            for some in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+                yield pa.RecordBatch.from_pylist([call for request in some.to_pylist() for call in answered(**request)], schema)
 
     source = requests.select("review_id", "task", "text", F.col("text_digest").alias("digest"))
     return (source.repartition(partitions, "review_id") if partitions else source).mapInArrow(run, _CALLS)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens.operators import scorecards as SC
-from revlens.operators.landing import parse_feed_lines
+from revlens.operators.landing import is_blank, parse_feed_lines
 from revlens.schema import FEED_COLUMNS
 from revlens.session import new_work_dir
 from revlens.sources import sinks
@@ -30,7 +30,7 @@ def set_bad_lines_aside(lines: DataFrame, quarantine_path: str, batch: int = 0)
 
     ``batch`` numbers the deliveries: writing a batch again replaces its lines.
     """
-    parsed = sinks.stage(parse_feed_lines(lines).where("status != 'blank'"), new_work_dir(lines.sparkSession, "landed_lines"))
+    parsed = sinks.stage(parse_feed_lines(lines.where(~is_blank())), new_work_dir(lines.sparkSession, "landed_lines"))
     sinks.write_version(parsed.where("status = 'bad'").select("file", "line"), quarantine_path, batch)
     return parsed.where("status = 'good'").select(*FEED_COLUMNS)
 

@@ -50,3 +50,12 @@ def test_files_are_read_and_bad_lines_quarantined_once(spark, scratch_dir):
 def test_a_folder_without_lines(spark, scratch_dir):
     spark.createDataFrame([], "line string").write.text(f"{scratch_dir}/in")
     assert land_feed(spark, f"{scratch_dir}/in", f"{scratch_dir}/bad").count() == 0
+
+
+def test_a_line_is_parsed_once_for_all_its_columns(spark, scratch_dir, monkeypatch):
+    plans, stage = [], sinks.stage
+    monkeypatch.setattr(sinks, "stage", lambda df, path: plans.append(df._jdf.queryExecution().optimizedPlan().toString()) or stage(df, path))
+    spark.createDataFrame([(line,) for line in [*GOOD, *BLANK]], "line string").write.option("lineSep", "\n").text(f"{scratch_dir}/in")
+    assert land_feed(spark, f"{scratch_dir}/in", f"{scratch_dir}/bad").count() == len(GOOD)
+    # One attempt shows that the line is a single value, another gives the value.
+    assert [plan.lower().replace("_", "").count("parsejson") for plan in plans] == [2]

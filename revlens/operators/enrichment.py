@@ -56,7 +56,8 @@ def enrichment_outcomes(calls: DataFrame, max_errors: int = MAX_ERRORS,
     content_english, translate_status, translate_calls, raw_reply, topic,
     topic_attempts, topic_status, first_requested_at.
     """
-    eff = effective_calls(calls.repartition("review_id"))
+    # Unlike repartition, rebalance also starts a stage after a join by review_id, whose sorts hold memory.
+    eff = effective_calls(calls.hint("rebalance", "review_id"))
     task, phase, no = F.col("task"), F.col("phase"), F.col("call_no")
     ok = F.col("outcome") == "ok"
     first = (task == "translate") & (phase == "first") & no.between(1, max_errors)
@@ -152,10 +153,11 @@ def attach_enrichment(rows: DataFrame, outcomes: DataFrame, id_col: str = "revie
     absent from the ledger gets nulls (``missing="null"``) or the fixed
     fallbacks (``missing="fallback"``), as a run whose every call failed
     would store.  The ledger side holds one row per review, so the join
-    never multiplies rows.
+    never multiplies rows.  It is computed in stages of its own, so that no
+    task holds its sorts together with those of ``rows``.
     """
-    right = outcomes.select(F.col("review_id").alias("_rid"),
-                            F.col("content_english").alias("_en"), F.col("topic").alias("_topic"))
+    right = outcomes.select(F.col("review_id").alias("_rid"), F.col("content_english").alias("_en"),
+                            F.col("topic").alias("_topic")).hint("rebalance", "_rid")
     low = F.col("score").isNotNull() & (F.col("score") <= max_score)
     en, tp = F.col("_en"), F.col("_topic")
     if missing == "fallback":

@@ -115,10 +115,12 @@ def new_review_filter_by_id(batch: DataFrame, stored_ids: DataFrame) -> DataFram
 
     Stored ids are semi-joined with the batch's ids first, so that only ids of
     the batch reach the final join and a small batch never shuffles the store.
+    The ids found are dealt out anew, which ends the stage: a large batch makes
+    every join sort, and no task should hold the sorts of all joins at once.
     """
     ids = batch.select(F.col("reviewId").alias("_bid")).distinct()
     seen = (stored_ids.join(ids, F.col("review_id") == F.col("_bid"), "left_semi")
-            .select(F.col("review_id").alias("_sid")).distinct())
+            .select(F.col("review_id").alias("_sid")).hint("rebalance", "_sid"))
     return batch.join(seen, F.col("reviewId") == F.col("_sid"), "left_anti")
 
 

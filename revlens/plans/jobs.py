@@ -328,10 +328,14 @@ def enrichment_prompts(spark, root):
 
 
 def enrichment_join(spark, root):
-    """New reviews of the batch with their translation and topic from the call ledger."""
+    """New reviews of the batch with their translation and topic from the call ledger.
+
+    The ledger is narrowed to the low-rated reviews of the whole batch, so that
+    the new ones are searched for only once.
+    """
     t = _t(spark, root)
     left = unseen_batch(t).select(F.col("reviewId").alias("review_id"), "score", "fetched_at")
-    wanted = left.where("score <= 3").select("review_id").distinct()
+    wanted = batch_rows(t).where("score <= 3").select(F.col("reviewId").alias("review_id")).distinct()
     return E.attach_enrichment(left, E.enrichment_outcomes(t.model_calls().join(wanted, "review_id", "left_semi")))
 
 

@@ -4,7 +4,7 @@ import datetime as dt
 
 from revlens.operators import selection as SEL
 from revlens.plans import jobs
-from revlens.schema import HISTORY_COLUMNS
+from revlens.schema import BACKFILL, FEED, HISTORY, HISTORY_COLUMNS, MODEL_CALLS
 from revlens.sources.tables import read_history
 
 
@@ -48,3 +48,43 @@ def test_small_batch_does_not_shuffle_the_stored_history(spark, sf001):
         final = _plan(df).split("== Initial Plan ==")[0]
         # The batch's ids are broadcast to the scan of the history once their size is known.
         assert "BroadcastHashJoin" in final and "LeftSemi" in final, name
+
+
+def _sorts_per_stage(plan):
+    """How many sorts each stage of a printed plan holds, by the line of the exchange that ends it."""
+    above, counts = [], {}
+    for i, line in enumerate(plan.splitlines()):
+        depth = len(line) - len(line.lstrip(" :+-*("))
+        above = [(d, k) for d, k in above if d < depth]
+        if "Exchange " in line:
+            above.append((depth, i))
+        elif " Sort [" in line:
+            stage = above[-1][1] if above else None
+            counts[stage] = counts.get(stage, 0) + 1
+    return counts
+
+
+def _write_table(spark, folder, name, schema, *rows):
+    rows = [tuple(r.get(c) for c in schema.fieldNames()) for r in rows]
+    spark.createDataFrame(rows, schema).write.parquet(f"{folder}/{name}.parquet")
+
+
+def test_large_batch_is_enriched_in_stages_of_few_sorts(spark, scratch_dir):
+    # Reviews and model replies made up for the test: "a" is new, "b" and "c" are stored.
+    day = dt.datetime(2024, 5, 2)
+    call = {"review_id": "a", "phase": "first", "call_no": 1, "requested_at": day, "outcome": "ok"}
+    _write_table(spark, scratch_dir, "review_feed", FEED, *({"reviewId": i, "score": 2, "fetched_at": day} for i in "abc"))
+    _write_table(spark, scratch_dir, "review_history", HISTORY, {"review_id": "b"})
+    _write_table(spark, scratch_dir, "review_backfill", BACKFILL, {"reviewId": "c"})
+    _write_table(spark, scratch_dir, "model_calls", MODEL_CALLS, call | {"task": "translate", "reply": "[EN: slow]"},
+                 call | {"task": "topic", "reply": "[Topic: Network]"})
+    # Without broadcasts the joins sort, as they do for a large batch; each sort holds memory until its task ends.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = jobs.enrichment_join(spark, scratch_dir)
+        assert [tuple(r) for r in df.collect()] == [("a", 2, day, "[EN: slow]", "Network")]
+        counts = _sorts_per_stage(_plan(df).split("== Initial Plan ==")[0])
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert counts and max(counts.values()) <= 4, counts
